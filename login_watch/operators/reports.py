@@ -442,3 +442,162 @@ def run_approx_distinct_ips_per_user(spark: SparkSession, root: str) -> DataFram
 
 def run_approx_heavy_ips(spark: SparkSession, root: str) -> DataFrame:
     return approx_heavy_ips(tables.attempts(spark, root))
+
+
+# DuckDB SQL of the reports, over the tables registered under their own names, with the
+# session time zone set to UTC. _ALERTS defines eligible attempts (each seq once) and the
+# alerts of the detection rules.
+_ALERTS = """
+WITH recs AS (
+  SELECT ts, 1 AS kind_rank, seq, user_id, ip, result FROM login_attempts
+  WHERE result IS DISTINCT FROM 'FAILURE'
+  UNION ALL
+  SELECT ts, 0 AS kind_rank, seq, user_id, ip, result FROM known_ip_registrations
+), keyed AS (
+  SELECT *, coalesce(CAST(user_id AS VARCHAR), 'null') || ':' || coalesce(ip, 'null') AS login_key
+  FROM recs
+), firsts AS (
+  SELECT * FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY login_key ORDER BY ts, kind_rank, seq) = 1
+), alerts AS (
+  SELECT seq, ts, user_id, ip, result FROM firsts WHERE kind_rank = 1
+), elig AS (
+  SELECT DISTINCT seq, ts, user_id, ip, result,
+         coalesce(CAST(user_id AS VARCHAR), 'null') || ':' || coalesce(ip, 'null') AS login_key
+  FROM login_attempts WHERE result IS DISTINCT FROM 'FAILURE'
+)
+"""
+
+ALERT_COUNTS_DAILY_SQL = _ALERTS + """
+SELECT CAST(e.ts AS DATE) AS day, count(*) AS eligible_attempts, count(a.seq) AS alerts,
+       count(DISTINCT a.user_id) AS alert_users
+FROM elig e LEFT JOIN alerts a ON a.seq = e.seq
+GROUP BY 1
+"""
+
+ALERTS_PER_USER_SQL = _ALERTS + """
+SELECT e.user_id, count(*) AS eligible_attempts, count(a.seq) AS alerts,
+       min(a.ts) AS first_alert_ts, max(a.ts) AS last_alert_ts
+FROM elig e LEFT JOIN alerts a ON a.seq = e.seq
+GROUP BY e.user_id
+"""
+
+TOP_ALERTED_USERS_SQL = _ALERTS + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS rank,
+       user_id, count(*) AS alerts, count(DISTINCT ip) AS distinct_ips
+FROM alerts WHERE user_id IS NOT NULL
+GROUP BY user_id
+QUALIFY rank <= 100
+"""
+
+SHARED_IP_TOP_SQL = """
+WITH recs AS (
+  SELECT DISTINCT 'attempt' AS kind, seq, user_id, ip FROM login_attempts
+  WHERE result IS DISTINCT FROM 'FAILURE'
+  UNION ALL
+  SELECT DISTINCT 'registration' AS kind, seq, user_id, ip FROM known_ip_registrations
+), per_ip AS (
+  SELECT ip, count(DISTINCT user_id) AS users,
+         count(*) FILTER (WHERE kind = 'attempt') AS attempts,
+         count(*) FILTER (WHERE kind = 'registration') AS registrations
+  FROM recs WHERE ip IS NOT NULL GROUP BY ip
+)
+SELECT CAST(row_number() OVER (ORDER BY users DESC, ip) AS INTEGER) AS rank,
+       ip, users, attempts, registrations
+FROM per_ip
+QUALIFY rank <= 50
+"""
+
+KNOWN_PAIR_GROWTH_DAILY_SQL = _ALERTS + """
+, daily AS (
+  SELECT CAST(ts AS DATE) AS day,
+         count(*) FILTER (WHERE kind_rank = 0) AS from_registrations,
+         count(*) FILTER (WHERE kind_rank = 1) AS from_alerts
+  FROM firsts GROUP BY 1
+)
+SELECT day, from_registrations, from_alerts,
+       CAST(sum(from_registrations + from_alerts) OVER (ORDER BY day) AS BIGINT) AS total_pairs
+FROM daily
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH once AS (SELECT DISTINCT partition, seq, ts FROM login_attempts),
+prev AS (
+  SELECT *, max(ts) OVER (PARTITION BY partition ORDER BY seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+  FROM once
+)
+SELECT partition, count(*) AS records,
+       count(*) FILTER (WHERE ts < prev_max) AS late,
+       coalesce(max(CASE WHEN ts < prev_max THEN (epoch_us(prev_max) - epoch_us(ts)) / 1e6 END), 0.0)
+         AS max_lateness_seconds
+FROM prev GROUP BY partition
+"""
+
+REGISTRATION_HITS_DAILY_SQL = _ALERTS + """
+, first_reg AS (
+  SELECT coalesce(CAST(user_id AS VARCHAR), 'null') || ':' || coalesce(ip, 'null') AS login_key,
+         min(ts) AS reg_ts
+  FROM known_ip_registrations GROUP BY 1
+), marked AS (
+  SELECT e.ts, (f.reg_ts IS NOT NULL AND f.reg_ts <= e.ts) AS covered,
+         row_number() OVER (PARTITION BY e.login_key ORDER BY e.ts, e.seq) > 1 AS earlier
+  FROM elig e LEFT JOIN first_reg f USING (login_key)
+)
+SELECT CAST(ts AS DATE) AS day,
+       count(*) FILTER (WHERE covered) AS covered,
+       count(*) FILTER (WHERE NOT covered AND earlier) AS repeat,
+       count(*) FILTER (WHERE NOT covered AND NOT earlier) AS alerts
+FROM marked GROUP BY 1
+"""
+
+IP_TEXT_VARIANTS_SQL = """
+WITH recs AS (
+  SELECT DISTINCT 'attempt' AS kind, seq, user_id, ip FROM login_attempts
+  WHERE result IS DISTINCT FROM 'FAILURE' AND user_id IS NOT NULL AND ip IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'registration' AS kind, seq, user_id, ip FROM known_ip_registrations
+  WHERE user_id IS NOT NULL AND ip IS NOT NULL
+), folded AS (
+  SELECT *, translate(trim(ip, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS folded_ip
+  FROM recs
+)
+SELECT user_id, folded_ip, list_sort(list(DISTINCT ip)) AS variants, count(*) AS records
+FROM folded GROUP BY user_id, folded_ip
+HAVING count(DISTINCT ip) >= 2
+"""
+
+LOGIN_PAIR_SUMMARY_SQL = """
+WITH recs AS (
+  SELECT DISTINCT ts, CASE WHEN result IS NOT DISTINCT FROM 'FAILURE' THEN 2 ELSE 1 END AS kind_rank,
+         seq, user_id, ip FROM login_attempts
+  UNION ALL
+  SELECT DISTINCT ts, 0 AS kind_rank, seq, user_id, ip FROM known_ip_registrations
+), keyed AS (
+  SELECT *, coalesce(CAST(user_id AS VARCHAR), 'null') || ':' || coalesce(ip, 'null') AS login_key
+  FROM recs
+), firsts AS (
+  SELECT login_key, kind_rank, seq, ts FROM keyed WHERE kind_rank < 2
+  QUALIFY row_number() OVER (PARTITION BY login_key ORDER BY ts, kind_rank, seq) = 1
+), counts AS (
+  SELECT login_key,
+         count(*) FILTER (WHERE kind_rank = 1) AS eligible_attempts,
+         count(*) FILTER (WHERE kind_rank = 2) AS failed_attempts,
+         count(*) FILTER (WHERE kind_rank = 0) AS registrations
+  FROM keyed GROUP BY login_key
+)
+SELECT c.login_key, c.eligible_attempts, c.failed_attempts, c.registrations,
+       CASE f.kind_rank WHEN 1 THEN 'attempt' WHEN 0 THEN 'registration' END AS first_kind,
+       f.seq AS first_seq, f.ts AS first_ts, coalesce(f.kind_rank = 1, false) AS alerted
+FROM counts c LEFT JOIN firsts f USING (login_key)
+"""
+
+HOURLY_ALERTS_SQL = _ALERTS + """
+SELECT time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS alerts
+FROM alerts GROUP BY 1
+"""
+
+RESUMED_ALERTS_SQL = _ALERTS + """
+SELECT seq, ts, user_id, ip, result FROM alerts WHERE ts >= TIMESTAMPTZ '2026-03-01 00:00:00+00'
+"""

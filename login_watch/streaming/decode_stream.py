@@ -24,7 +24,7 @@ DECODED_COLUMNS = ["topic", "partition", "offset", "status", "user_id", "ip", "r
 
 def decoded_capture_stream(capture: DataFrame) -> DataFrame:
     """Streaming decode of distinct messages; keeps ts, key and value for the quarantine."""
-    return wire.decode_messages(capture.dropDuplicates(wire.MESSAGE_ID))
+    return wire.decode_messages(capture)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
