@@ -1,21 +1,28 @@
 """Continuous unknown-IP detection with learned pairs in checkpointed state.
 
-Both feeds are read as streams and unioned. Records are grouped by pair key and passed
-to a stateful processor that keeps one flag per key: "this pair is known". For a key
-without the flag, the processor picks the key's first record of the micro-batch in
-arrival order (ts, registrations first, seq), sets the flag and emits the record if it is
-an attempt; once the flag is set, the key never emits again. Flags never expire.
-
-State lives in the state store (RocksDB with changelog checkpointing is recommended),
-so stopping the query and restarting it from its checkpoint at any batch boundary
-neither repeats nor loses an alert. The state can be seeded from pairs learned by a
-batch backfill (``initial_pairs``), which is how a backfill hands over to the stream.
-
-Delivery writes every micro-batch to both outputs through ``plans.sinks.fan_out``, keyed
-by the micro-batch id, so a retried batch rewrites the same partitions.
-
-Only the pair key, the order columns and the three payload fields (as text) cross into
-Python; the state function holds one record per key while it scans a key's chunks.
+Both feeds are read as streams and unioned. The state is a streaming aggregation by
+pair key, kept in the state store (RocksDB with changelog checkpointing is
+recommended): the minimum of a struct led by the arrival order (ts, registrations
+first, seq), which is the key's first record, plus the earliest and latest micro-batch
+time at which the key was seen. Spark fixes ``current_timestamp()`` per micro-batch and
+replays the same value when it recovers a batch, so a key is new in a micro-batch
+exactly when both times equal that batch's time. The aggregation runs in the JVM and
+combines map-side before its shuffle, so a hot key costs one row per task, and flags
+never expire.
+
+In update mode each micro-batch emits the keys it touched; ``new_alerts`` keeps those
+first seen in the batch whose first record is an attempt. Delivery writes the alerts of
+every micro-batch to both outputs through ``plans.sinks.fan_out``, keyed by the
+micro-batch id, so a retried batch rewrites the same partitions. Stopping the query and
+restarting it from its checkpoint at any batch boundary neither repeats nor loses an
+alert. Micro-batches follow arrival order: a record in a later micro-batch comes after
+the records of earlier ones, and an earlier micro-batch always wins.
+
+``seeded_detection_stream`` serves a start from pairs learned elsewhere (a backfill): a
+stateful processor keeps a "known" flag per key and takes the learned pairs as its
+initial state before the first micro-batch. It runs a Python function per key and
+micro-batch, so it suits the hand-over from a backfill, where the stream starts from
+the present rather than replaying history.
 """
 
 from __future__ import annotations
@@ -38,6 +45,36 @@ PROCESSOR_INPUT = ["login_key", "ts", "kind_rank", "seq", "user_text", "ip", "re
 PROCESSOR_OUTPUT = "login_key string, seq bigint, ts timestamp, user_text string, ip string, result string"
 
 
+FIRST_RECORD = ["ts", "kind_rank", "seq", "record_key", "user_id", "ip", "result"]
+
+
+def first_records_stream(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Streaming first record per pair key, with the micro-batch times the key was seen.
+
+    Columns: login_key, first (struct of FIRST_RECORD), first_seen, last_seen. Run it in
+    update mode.
+    """
+    recs = detect.detection_records(attempts, registrations).withColumn(
+        "batch_time", F.current_timestamp()
+    )
+    return recs.groupBy("login_key").agg(
+        F.min(F.struct(*FIRST_RECORD)).alias("first"),
+        F.min("batch_time").alias("first_seen"),
+        F.max("batch_time").alias("last_seen"),
+    )
+
+
+def new_keys(batch: DataFrame) -> DataFrame:
+    """Keys of an emitted micro-batch seen for the first time in it, with their first
+    record's columns."""
+    return batch.filter(F.col("first_seen") == F.col("last_seen")).select("login_key", "first.*")
+
+
+def new_alerts(batch: DataFrame) -> DataFrame:
+    """Alerts of an emitted micro-batch: new keys whose first record is an attempt."""
+    return new_keys(batch).filter(F.col("kind_rank") == KIND_ATTEMPT).select(*detect.ALERT_COLUMNS)
+
+
 class FirstRecordProcessor(StatefulProcessor):
     """Per pair key: emit the key's first record if it is an attempt, then remember the
     key for good."""
@@ -82,13 +119,14 @@ class FirstRecordProcessor(StatefulProcessor):
         pass
 
 
-def detection_stream(
+def seeded_detection_stream(
     attempts: DataFrame, registrations: DataFrame, initial_pairs: DataFrame | None = None
 ) -> DataFrame:
-    """Streaming alerts (seq, ts, user_id, ip, result) from the two feeds.
+    """Streaming alerts (seq, ts, user_id, ip, result) from a stateful processor whose
+    state starts from ``initial_pairs``.
 
     ``initial_pairs`` is a batch DataFrame with a ``login_key`` column: pairs already
-    known when the query starts for the first time.
+    known when the query starts for the first time. Run it in append mode.
     """
     recs = detect.detection_records(attempts, registrations).select(
         "login_key", "ts", "kind_rank", "seq", F.col("user_id").cast("string").alias("user_text"),
@@ -111,7 +149,7 @@ def detection_stream(
 
 
 def start_detection(
-    alerts: DataFrame,
+    stream: DataFrame,
     alerts_path: str,
     known_ips_path: str,
     checkpoint: str,
@@ -119,12 +157,23 @@ def start_detection(
     processing_time: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start delivering streaming alerts to both outputs, one fan-out per micro-batch."""
+    """Start delivering alerts to both outputs, one fan-out per micro-batch.
+
+    ``stream`` is either ``first_records_stream`` (update mode; the alerts of each
+    micro-batch are its new attempt keys) or ``seeded_detection_stream`` (append mode;
+    its rows are alerts).
+    """
+    aggregated = "first_seen" in stream.columns
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        sinks.fan_out(batch, alerts_path, known_ips_path, batch_id)
+        alerts = new_alerts(batch) if aggregated else batch
+        sinks.fan_out(alerts, alerts_path, known_ips_path, batch_id)
 
-    writer = alerts.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    writer = (
+        stream.writeStream.outputMode("update" if aggregated else "append")
+        .foreachBatch(deliver)
+        .option("checkpointLocation", checkpoint)
+    )
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -152,7 +201,7 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 def run_detect_unknown_ips_stream(spark: SparkSession, root: str) -> DataFrame:
     """Catch up on both stored feeds read as streams, then return the delivered alerts."""
     out = run_folder(spark, "detect_stream")
-    stream = detection_stream(
+    stream = first_records_stream(
         tables.read_table_stream(spark, root, tables.LOGIN_ATTEMPTS),
         tables.read_table_stream(spark, root, tables.KNOWN_IP_REGISTRATIONS),
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from login_watch.functions.keys import utc_hour_start
 from login_watch.session import run_folder
 from login_watch.sources import tables
-from login_watch.streaming.detect_stream import await_caught_up, detection_stream
+from login_watch.streaming.detect_stream import await_caught_up, first_records_stream, new_alerts
 
 
 def hourly_delta(alerts: DataFrame) -> DataFrame:
@@ -25,13 +25,16 @@ def hourly_delta(alerts: DataFrame) -> DataFrame:
 
 
 def start_hourly_counts(
-    alerts: DataFrame, counts_path: str, checkpoint: str, available_now: bool = False
+    first_records: DataFrame, counts_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Start updating the hourly counts table after every micro-batch."""
+    """Start updating the hourly counts table after every micro-batch.
+
+    ``first_records`` is ``detect_stream.first_records_stream`` of the two feeds.
+    """
 
     def update(batch: DataFrame, batch_id: int) -> None:
         (
-            hourly_delta(batch)
+            hourly_delta(new_alerts(batch))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -39,7 +42,11 @@ def start_hourly_counts(
             .parquet(counts_path)
         )
 
-    writer = alerts.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = (
+        first_records.writeStream.outputMode("update")
+        .foreachBatch(update)
+        .option("checkpointLocation", checkpoint)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -57,10 +64,10 @@ def hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 
 def run_alert_counts_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "alert_counts_hourly")
-    alerts = detection_stream(
+    firsts = first_records_stream(
         tables.read_table_stream(spark, root, tables.LOGIN_ATTEMPTS),
         tables.read_table_stream(spark, root, tables.KNOWN_IP_REGISTRATIONS),
     )
-    q = start_hourly_counts(alerts, f"{out}/counts", f"{out}/checkpoint", available_now=True)
+    q = start_hourly_counts(firsts, f"{out}/counts", f"{out}/checkpoint", available_now=True)
     await_caught_up(q)
     return hourly_counts(spark, f"{out}/counts")

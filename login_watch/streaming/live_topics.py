@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from login_watch.functions.keys import key_bytes, login_json
 from login_watch.session import run_folder
 from login_watch.sources import tables, wire
-from login_watch.streaming.detect_stream import await_caught_up, detection_stream
+from login_watch.streaming.detect_stream import await_caught_up, first_records_stream, new_alerts
 
 ALERTS_TOPIC = "auth.login.unknown_ip"
 
@@ -45,10 +45,11 @@ def read_topics(
     return wire.from_kafka_layout(raw)
 
 
-def alerts_from_capture(capture: DataFrame) -> DataFrame:
-    """Streaming alerts from a stream of raw messages of both feeds."""
+def first_records_from_capture(capture: DataFrame) -> DataFrame:
+    """Streaming first record per pair key from raw messages of both feeds (update
+    mode); ``seq`` is the message offset."""
     passed, _ = wire.split_malformed(capture)
-    return detection_stream(wire.attempts_from_wire(passed), wire.registrations_from_wire(passed))
+    return first_records_stream(wire.attempts_from_wire(passed), wire.registrations_from_wire(passed))
 
 
 def messages(alerts: DataFrame) -> DataFrame:
@@ -84,24 +85,31 @@ def folder_writer(root: str) -> Callable[[DataFrame, str, int], None]:
 
 
 def start_topic_delivery(
-    alerts: DataFrame,
+    first_records: DataFrame,
     write: Callable[[DataFrame, str, int], None],
     checkpoint: str,
     alerts_topic: str = ALERTS_TOPIC,
     known_ips_topic: str = wire.KNOWN_IPS_TOPIC,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Publish each micro-batch of alerts to the alert topic and the known-IP topic."""
+    """Publish the alerts of each micro-batch to the alert topic and the known-IP topic.
+
+    ``first_records`` is the output of ``first_records_from_capture``.
+    """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        msgs = messages(batch).persist()
+        msgs = messages(new_alerts(batch)).persist()
         try:
             write(msgs, alerts_topic, batch_id)
             write(msgs, known_ips_topic, batch_id)
         finally:
             msgs.unpersist()
 
-    writer = alerts.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    writer = (
+        first_records.writeStream.outputMode("update")
+        .foreachBatch(deliver)
+        .option("checkpointLocation", checkpoint)
+    )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -111,15 +119,17 @@ def start_live_detection(
     spark: SparkSession, bootstrap_servers: str, checkpoint: str, starting_offsets: str = "earliest"
 ) -> StreamingQuery:
     """The broker-to-broker job."""
-    alerts = alerts_from_capture(read_topics(spark, bootstrap_servers, starting_offsets=starting_offsets))
-    return start_topic_delivery(alerts, kafka_writer(bootstrap_servers), checkpoint)
+    firsts = first_records_from_capture(
+        read_topics(spark, bootstrap_servers, starting_offsets=starting_offsets)
+    )
+    return start_topic_delivery(firsts, kafka_writer(bootstrap_servers), checkpoint)
 
 
 def run_detect_unknown_ips_live_topics(spark: SparkSession, root: str) -> DataFrame:
     """The job over a stored capture with folder topics; returns the alert topic."""
     out = run_folder(spark, "live_topics")
-    alerts = alerts_from_capture(tables.read_table_stream(spark, root, tables.LOGIN_WIRE))
-    q = start_topic_delivery(alerts, folder_writer(f"{out}/topics"), f"{out}/checkpoint", available_now=True)
+    firsts = first_records_from_capture(tables.read_table_stream(spark, root, tables.LOGIN_WIRE))
+    q = start_topic_delivery(firsts, folder_writer(f"{out}/topics"), f"{out}/checkpoint", available_now=True)
     await_caught_up(q)
     sent = spark.read.parquet(f"{out}/topics/{ALERTS_TOPIC}")
     return sent.select(

@@ -19,7 +19,7 @@ from login_watch.session import run_folder
 from login_watch.sources import tables
 from login_watch.streaming.detect_stream import (
     await_caught_up,
-    detection_stream,
+    seeded_detection_stream,
     read_alerts,
     start_detection,
 )
@@ -49,7 +49,9 @@ def start_from_cutoff(
     stored pairs. The seed is applied once, when the checkpoint is new."""
     since = F.col("ts") >= F.lit(cutoff)
     seed = spark.read.parquet(pairs_path).select("login_key")
-    alerts = detection_stream(attempts_stream.filter(since), registrations_stream.filter(since), seed)
+    alerts = seeded_detection_stream(
+        attempts_stream.filter(since), registrations_stream.filter(since), seed
+    )
     return start_detection(alerts, alerts_path, known_ips_path, checkpoint, available_now=available_now)
 
 

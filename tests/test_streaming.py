@@ -40,23 +40,28 @@ EDGES = [dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 1
 
 
 def test_stream_with_restart_equals_backfill(spark, scratch):
-    root = sf_dir("sf0.001")
+    root = sf_dir("odd")
     a, r = tables.attempts(spark, root), tables.registrations(spark, root)
     src = f"{scratch}/src"
-    slice_into_files(a, f"{src}/a", EDGES)
-    slice_into_files(r, f"{src}/r", EDGES)
     out, ck = f"{scratch}/out", f"{scratch}/ck"
 
     def run_once():
-        alerts = detect_stream.detection_stream(
+        firsts = detect_stream.first_records_stream(
             stream_of(spark, f"{src}/a", tables.LOGIN_ATTEMPTS),
             stream_of(spark, f"{src}/r", tables.KNOWN_IP_REGISTRATIONS),
         )
-        q = detect_stream.start_detection(alerts, f"{out}/alerts", f"{out}/known", ck, available_now=True)
+        q = detect_stream.start_detection(firsts, f"{out}/alerts", f"{out}/known", ck, available_now=True)
         detect_stream.await_caught_up(q, 600)
 
+    # The first two months arrive, the query stops; the rest arrives after the restart.
+    early = F.col("ts") < F.lit(EDGES[1])
+    slice_into_files(a.filter(early), f"{src}/a", EDGES[:1])
+    slice_into_files(r.filter(early), f"{src}/r", EDGES[:1])
+    run_once()
+    a.filter(~early).coalesce(1).write.parquet(f"{src}/a/slice-900")
+    r.filter(~early).coalesce(1).write.parquet(f"{src}/r/slice-900")
     run_once()
-    # Restart from the checkpoint with nothing new: no alert repeats.
+    # A restart with nothing new repeats nothing.
     run_once()
     got = detect_stream.read_alerts(spark, f"{out}/alerts").collect()
     want = detect.detect_unknown_ips(a, r).collect()
@@ -95,7 +100,7 @@ def test_hourly_counts_stream(spark, scratch):
     a, r = tables.attempts(spark, root), tables.registrations(spark, root)
     slice_into_files(a, f"{scratch}/a", EDGES)
     slice_into_files(r, f"{scratch}/r", EDGES)
-    alerts = detect_stream.detection_stream(
+    alerts = detect_stream.first_records_stream(
         stream_of(spark, f"{scratch}/a", tables.LOGIN_ATTEMPTS),
         stream_of(spark, f"{scratch}/r", tables.KNOWN_IP_REGISTRATIONS),
     )
