@@ -11,12 +11,15 @@ from login_watch.sources import tables
 
 
 def dedupe_by_seq(df: DataFrame) -> DataFrame:
-    """One row per ``seq``: redelivered copies share a seq and are identical.
+    """One row per ``seq``: redelivered copies share a seq and are identical rows.
 
-    A hash aggregate on ``seq``; copies collapse map-side, and seq values are nearly
-    unique, so the exchange is never skewed.
+    Because copies are identical, removing them is ``distinct()``: a hash aggregate
+    keyed by the whole row, with no per-column buffers, combined map-side. Its exchange
+    is spread by ``seq``, which is nearly unique, so it is never skewed.
+    (``dropDuplicates(["seq"])`` would keep the other columns through ``first()``
+    buffers and fall back to a sort-based aggregate.)
     """
-    return df.dropDuplicates(["seq"])
+    return df.distinct()
 
 
 def dedupe_redelivered_attempts(attempts: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def key_by_user_ip(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """Pair key of every record of both feeds, failed attempts included."""
     a = attempts.select(F.lit("attempts").alias("feed"), "seq", pair_key().alias("login_key"))
     r = registrations.select(F.lit("known_ips").alias("feed"), "seq", pair_key().alias("login_key"))
-    return a.unionByName(r).dropDuplicates(["feed", "seq"])
+    return a.unionByName(r).distinct()
 
 
 def encode_login_records(attempts: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def audit_input_records(
         F.col("record_key").cast("int").alias("record_key"),
         record_line().alias("line"),
     )
-    out = a.unionByName(r).dropDuplicates(["feed", "seq"])
+    out = a.unionByName(r).distinct()
     if not enabled:
         return out.limit(0)
     if observation is not None:

@@ -31,8 +31,9 @@ ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 def mark_alerts(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """One row per eligible attempt (distinct seq) with ``is_alert``.
 
-    Eligible attempts and the alerts are unioned and grouped by ``seq``, which removes
-    copies and marks alerts in one exchange keyed by a nearly unique value.
+    Eligible attempts and the alerts are unioned and grouped by the attempt's columns
+    (copies are identical rows), which removes copies and marks alerts in one hash
+    aggregate whose exchange is spread by the nearly unique ``seq``.
     """
     alerts = detect.detect_unknown_ips(attempts, registrations).select(
         "seq", "ts", "user_id", "ip", F.lit(1).alias("alert_flag")
@@ -42,13 +43,8 @@ def mark_alerts(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     )
     return (
         eligible.unionByName(alerts)
-        .groupBy("seq")
-        .agg(
-            F.first("ts").alias("ts"),
-            F.first("user_id").alias("user_id"),
-            F.first("ip").alias("ip"),
-            (F.max("alert_flag") == 1).alias("is_alert"),
-        )
+        .groupBy("seq", "ts", "user_id", "ip")
+        .agg((F.max("alert_flag") == 1).alias("is_alert"))
     )
 
 
@@ -101,7 +97,7 @@ def shared_ip_top(attempts: DataFrame, registrations: DataFrame, n: int = 50) ->
     registrations, with their attempt and registration counts."""
     recs = detect.detection_records(attempts, registrations).filter(F.col("ip").isNotNull())
     # Each record once (copies share kind and seq); then one row per (ip, user) for users.
-    once = recs.select("ip", "user_id", "kind_rank", "seq").dropDuplicates(["kind_rank", "seq"])
+    once = recs.select("ip", "user_id", "kind_rank", "seq").distinct()
     per_ip = once.groupBy("ip").agg(
         F.count(F.when(F.col("kind_rank") == KIND_ATTEMPT, True)).alias("attempts"),
         F.count(F.when(F.col("kind_rank") == KIND_REGISTRATION, True)).alias("registrations"),
@@ -173,7 +169,7 @@ def running_max_before(
 def late_arrival_report(attempts: DataFrame, bucket_size: int = 1 << 20) -> DataFrame:
     """Per source partition: records, late records (ts earlier than a record with
     smaller seq) and the greatest lateness in seconds."""
-    once = attempts.select("partition", "seq", "ts").dropDuplicates(["seq"])
+    once = attempts.select("partition", "seq", "ts").distinct()
     prev = running_max_before(once, "partition", "seq", "ts", bucket_size)
     late_by = F.when(
         F.col("ts") < F.col("prev_max"),
@@ -196,7 +192,7 @@ def registration_hits_daily(attempts: DataFrame, registrations: DataFrame) -> Da
     att = (
         detect.eligible_attempts(attempts)
         .select("seq", "ts", "user_id", "ip")
-        .dropDuplicates(["seq"])
+        .distinct()
         .withColumn("login_key", pair_key())
     )
     first_reg = registrations.groupBy(pair_key().alias("login_key")).agg(F.min("ts").alias("reg_ts"))
@@ -224,7 +220,7 @@ def ip_text_variants(attempts: DataFrame, registrations: DataFrame) -> DataFrame
         detect.detection_records(attempts, registrations)
         .filter(F.col("user_id").isNotNull() & F.col("ip").isNotNull())
         .select("user_id", "ip", "kind_rank", "seq")
-        .dropDuplicates(["kind_rank", "seq"])
+        .distinct()
         .withColumn("folded_ip", fold_ip("ip"))
     )
     grouped = recs.groupBy("user_id", "folded_ip").agg(
@@ -249,7 +245,7 @@ def login_pair_summary(attempts: DataFrame, registrations: DataFrame) -> DataFra
     once = (
         a.unionByName(r)
         .withColumn("feed", feed)
-        .dropDuplicates(["feed", "seq"])
+        .distinct()
         .withColumn("login_key", pair_key())
     )
     counts_for = F.when(F.col("kind_rank") != 2, F.struct("ts", "kind_rank", "seq"))
@@ -292,8 +288,8 @@ def replay_alerts_by_offset(
         prev = running_max_before(df, "partition", "seq", "ts", bucket_size)
         return prev.withColumn("processed_ts", F.greatest("ts", "prev_max")).drop("prev_max")
 
-    a = consumer_time(attempts.dropDuplicates(["seq"]))
-    r = consumer_time(registrations.dropDuplicates(["seq"]))
+    a = consumer_time(attempts.distinct())
+    r = consumer_time(registrations.distinct())
     att =detect.eligible_attempts(a).select(
         F.col("processed_ts").alias("ts"),
         F.lit(KIND_ATTEMPT).alias("kind_rank"),
@@ -340,7 +336,7 @@ def detect_unknown_ips_with_writeback_lag(
     att = (
         detect.eligible_attempts(attempts)
         .select("seq", "ts", "user_id", "ip", "result")
-        .dropDuplicates(["seq"])
+        .distinct()
         .withColumn("login_key", pair_key())
     )
     first_reg = registrations.groupBy(pair_key().alias("login_key")).agg(F.min("ts").alias("reg_ts"))
@@ -378,7 +374,7 @@ def approx_heavy_ips(attempts: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts are exact: a grouped count per address, compared with the total of eligible
     attempts through a scalar subquery (one value, computed once).
     """
-    once = detect.eligible_attempts(attempts).select("seq", "ip").dropDuplicates(["seq"])
+    once = detect.eligible_attempts(attempts).select("seq", "ip").distinct()
     total = once.select(F.count(F.lit(1))).scalar()
     per_ip = once.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
     return per_ip.filter(F.col("n") >= total * F.lit(min_share)).select(

@@ -40,9 +40,9 @@ def known_ip_feed_after(registrations: DataFrame, alerts: DataFrame) -> DataFram
     """The known-IP feed once the alerts are written back: outside registrations (each
     seq once) plus one row per alert. Seq values of the two kinds may coincide, so
     ``kind`` is part of a row's identity."""
-    regs = registrations.dropDuplicates(["seq"]).select(
+    regs = registrations.select(
         F.lit("registration").alias("kind"), "seq", "record_key", "user_id", "ip", "result"
-    )
+    ).distinct()
     back = known_ip_writeback(alerts).select(
         F.lit("alert").alias("kind"), "seq", "record_key", "user_id", "ip", "result"
     )
@@ -143,7 +143,8 @@ SELECT 'alert' AS kind, seq, user_id AS record_key, user_id, ip, result FROM ale
 
 FAN_OUT_ALERTS_SQL = (
     "WITH alerts AS (" + detect.DETECT_UNKNOWN_IPS_SQL + """)
-SELECT s.sink, a.seq, a.user_id, a.ip, a.result
-FROM alerts a CROSS JOIN (VALUES ('alerts'), ('known_ips')) s(sink)
+SELECT 'alerts' AS sink, seq, user_id, ip, result FROM alerts
+UNION ALL
+SELECT 'known_ips' AS sink, seq, user_id, ip, result FROM alerts
 """
 )
