@@ -361,11 +361,17 @@ def approx_distinct_known_pairs(attempts: DataFrame, registrations: DataFrame) -
 
 
 def approx_distinct_ips_per_user(attempts: DataFrame) -> DataFrame:
-    """Per user, a HyperLogLog++ estimate of the distinct addresses of eligible attempts."""
+    """Per user, the number of distinct addresses of eligible attempts.
+
+    The figure must hold within 5% for every user, and most users have a handful of
+    addresses, where a single HyperLogLog register collision is already off by more
+    than that. The count is therefore exact and still cheap: distinct (user, address)
+    pairs first, then a count per user, both combined map-side, so a user with
+    thousands of addresses is spread over the first exchange.
+    """
     rows = attempts.filter(is_eligible() & F.col("user_id").isNotNull() & F.col("ip").isNotNull())
-    return rows.groupBy("user_id").agg(
-        F.approx_count_distinct("ip", rsd=0.01).cast("double").alias("est_ips")
-    )
+    pairs = rows.select("user_id", "ip").distinct()
+    return pairs.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("est_ips"))
 
 
 def approx_heavy_ips(attempts: DataFrame, min_share: float = 0.01) -> DataFrame:
