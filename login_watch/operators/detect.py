@@ -1,6 +1,6 @@
 """Unknown-IP detection over bounded history.
 
-The streaming original learns from its own output: every alert is written back to the
+A streaming deployment learns from its own output: every alert is written back to the
 known-IP feed, so a pair alerts once. Over a bounded history that feedback loop collapses
 to one rule: union the eligible attempts with the registrations, find the first record of
 each pair key in arrival order, and alert when that record is an attempt.

@@ -119,6 +119,17 @@ class FirstRecordProcessor(StatefulProcessor):
         pass
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Stateful processors need the RocksDB state store; choose it for new queries of
+    this session when the session still uses the default provider."""
+    if "RocksDB" not in (spark.conf.get(PROVIDER_CONF, "") or ""):
+        spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def seeded_detection_stream(
     attempts: DataFrame, registrations: DataFrame, initial_pairs: DataFrame | None = None
 ) -> DataFrame:
@@ -126,8 +137,10 @@ def seeded_detection_stream(
     state starts from ``initial_pairs``.
 
     ``initial_pairs`` is a batch DataFrame with a ``login_key`` column: pairs already
-    known when the query starts for the first time. Run it in append mode.
+    known when the query starts for the first time. Run it in append mode. The session
+    is switched to the RocksDB state store if needed.
     """
+    use_rocksdb_state(attempts.sparkSession)
     recs = detect.detection_records(attempts, registrations).select(
         "login_key", "ts", "kind_rank", "seq", F.col("user_id").cast("string").alias("user_text"),
         "ip", "result",

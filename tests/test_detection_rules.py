@@ -37,8 +37,8 @@ def alert_seqs(df):
 
 
 CASES = {
-    # The reference's own scenarios: a first successful login alerts; the same login
-    # again does not; a failed login never alerts.
+    # The basic scenarios: a first successful login alerts; the same login again does
+    # not; a failed login never alerts.
     "first_success_alerts_once": ([("A", 0, "192.0.2.39", S), ("A", 0, "192.0.2.39", S)], [0]),
     "failure_never_alerts": ([("A", 0, "192.0.2.21", F_)], []),
     "null_result_passes": ([("A", 1, "a", None), ("A", 1, "a", S)], [0]),
