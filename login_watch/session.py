@@ -38,12 +38,14 @@ def build_session(app_name: str = "login_watch", master: str | None = None, **co
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
+    """The shared folder for the library's own work folders.
+
+    The session's checkpoint folder (``spark.checkpoint.dir``) when set; otherwise a
+    folder under the session's warehouse, which is shared storage wherever tables are.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_login_watch_work"
     return root.rstrip("/")
 
 

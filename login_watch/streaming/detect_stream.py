@@ -41,7 +41,6 @@ from login_watch.plans import sinks
 from login_watch.session import run_folder
 from login_watch.sources import tables
 
-PROCESSOR_INPUT = ["login_key", "ts", "kind_rank", "seq", "user_text", "ip", "result"]
 PROCESSOR_OUTPUT = "login_key string, seq bigint, ts timestamp, user_text string, ip string, result string"
 
 
