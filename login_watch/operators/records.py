@@ -65,7 +65,7 @@ def record_line(
 def audit_input_records(
     attempts: DataFrame,
     registrations: DataFrame,
-    enabled: bool = True,
+    enabled: bool = False,
     observation: Observation | None = None,
 ) -> DataFrame:
     """One readable line per decoded record of both feeds, before any filtering.
@@ -114,7 +114,7 @@ def run_encode_login_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_audit_input_records(spark: SparkSession, root: str) -> DataFrame:
-    return audit_input_records(tables.attempts(spark, root), tables.registrations(spark, root))
+    return audit_input_records(tables.attempts(spark, root), tables.registrations(spark, root), enabled=True)
 
 
 # DuckDB SQL of the record-level operators, over the tables registered under their names.

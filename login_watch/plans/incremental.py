@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from login_watch.functions.keys import KIND_ATTEMPT
 from login_watch.operators import detect
+from login_watch.plans import versioned
 from login_watch.sources import tables
 
 STORE_COLUMNS = ["login_key", "user_id", "ip", "learned_seq", "learned_ts", "batch_id"]
@@ -121,6 +122,36 @@ def upsert_known_pairs(store: DataFrame, attempts: DataFrame, registrations: Dat
     return compacted.unionByName(fresh)
 
 
+def store_pairs_after_run(
+    attempts: DataFrame, registrations: DataFrame, store_root: str, batch_id: int = 0
+) -> int:
+    """Store the pairs known after a backfill as a new version of the pair store, in
+    the layout incremental runs read; returns the version."""
+    pairs = detect.known_pairs_after_run(attempts, registrations).select(
+        "login_key",
+        "user_id",
+        "ip",
+        F.col("first_seq").alias("learned_seq"),
+        F.col("first_ts").alias("learned_ts"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+    )
+    return versioned.write_version(pairs, store_root)
+
+
+def compact_store(spark: SparkSession, store_root: str) -> int:
+    """Replace the pair store with its compacted rows in one commit; returns the new
+    version. A failed run leaves the previous version as the current one."""
+    return versioned.write_version(compact_known_pairs(versioned.read_current(spark, store_root)), store_root)
+
+
+def upsert_store(
+    spark: SparkSession, store_root: str, attempts: DataFrame, registrations: DataFrame
+) -> int:
+    """Merge a slice's new pairs into the pair store as one new committed version."""
+    merged = upsert_known_pairs(versioned.read_current(spark, store_root), attempts, registrations)
+    return versioned.write_version(merged, store_root)
+
+
 def run_detect_unknown_ips_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Alerts of the stored slice against the whole stored pair table."""
     res = detect_unknown_ips_incremental(

@@ -27,6 +27,17 @@ def write_version(df: DataFrame, root: str) -> int:
     return version
 
 
+def current_version(spark: SparkSession, root: str) -> int:
+    """The greatest committed version number of the table at ``root`` (one small
+    aggregate over the partition column)."""
+    return spark.read.parquet(root).select(F.max(VERSION)).first()[0]
+
+
+def current_path(spark: SparkSession, root: str) -> str:
+    """Folder of the latest committed version of the table at ``root``."""
+    return f"{root.rstrip('/')}/{VERSION}={current_version(spark, root)}"
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The latest committed version of the table at ``root``.
 

@@ -124,3 +124,13 @@ def test_wire_detection_equals_table_detection_on_decoded_rows(spark, scale):
         first.setdefault(key, rec)
     want = sorted((rec[3], rec[2]) for rec in first.values() if rec[1] == 1)
     assert sorted((r.partition, r.offset) for r in got.collect()) == want
+
+
+def test_quarantine_job(spark, scratch):
+    w = tables.wire(spark, sf_dir("odd"))
+    passed, report = wire.quarantine_job(w, f"{scratch}/quarantine")
+    rejected = wire.skip_malformed_records(w)
+    assert {r.topic: r.rejected for r in report.collect()} == {
+        r.topic: r["count"] for r in rejected.groupBy("topic").count().collect()
+    }
+    assert passed.count() + rejected.count() == w.select(*wire.MESSAGE_ID).distinct().count()

@@ -110,3 +110,28 @@ def test_incremental_in_two_batches_equals_backfill(spark, scratch, name):
     ).collect()
     assert sorted(x.seq for x in again) == sorted(x.seq for x in second)
     assert spark.read.schema(tables.SCHEMAS[tables.KNOWN_PAIRS]).parquet(store).count() == stored
+
+
+def test_store_versions_compact_and_upsert(spark, scratch):
+    from login_watch.plans import versioned
+    from tests.conftest import sf_dir
+
+    root = sf_dir("sf0.001")
+    a, r = tables.attempts(spark, root), tables.registrations(spark, root)
+    store = f"{scratch}/store"
+    cut = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
+    v0 = incremental.store_pairs_after_run(a.filter(a.ts < cut), r.filter(r.ts < cut), store)
+    # A stored copy of every row, as a retried batch leaves behind.
+    doubled = versioned.read_current(spark, store)
+    v1 = versioned.write_version(doubled.unionByName(doubled), store)
+    assert v1 > v0 and versioned.read_current(spark, store).count() == 2 * doubled.count()
+    incremental.compact_store(spark, store)
+    assert versioned.read_current(spark, store).count() == doubled.count()
+    incremental.upsert_store(spark, store, a.filter(a.ts >= cut), r.filter(r.ts >= cut))
+    after = versioned.read_current(spark, store)
+    everything = detect.known_pairs_after_run(a, r)
+    assert after.select("login_key").distinct().count() == after.count() == everything.count()
+    assert after.agg({"batch_id": "max"}).first()[0] == 1
+    # Rerunning the upsert with the result as the store adds nothing.
+    incremental.upsert_store(spark, store, a.filter(a.ts >= cut), r.filter(r.ts >= cut))
+    assert versioned.read_current(spark, store).count() == after.count()
