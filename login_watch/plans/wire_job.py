@@ -14,28 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from login_watch.functions.keys import KIND_ATTEMPT, KIND_REGISTRATION, key_hex, login_json, pair_key
+from login_watch.functions.keys import KIND_ATTEMPT, key_hex, login_json
 from login_watch.operators import detect
 from login_watch.plans import sinks
 from login_watch.sources import tables, wire
 
-WIRE_ORDER = ("ts", "kind_rank", "offset", "partition")
+WIRE_ORDER = ("ts", "kind_rank", "seq", "partition")
 
 
 def wire_alerts(decoded: DataFrame) -> DataFrame:
-    """Alerts among decoded messages: columns partition, offset, ts, user_id, ip, result."""
-    ok = F.col("status") == "ok"
-    att = decoded.filter((F.col("topic") == wire.ATTEMPTS_TOPIC) & ok).filter(
-        ~F.col("result").eqNullSafe("FAILURE")
-    )
-    reg = decoded.filter((F.col("topic") == wire.KNOWN_IPS_TOPIC) & ok)
-    cols = ["ts", "offset", "partition", "user_id", "ip", "result"]
-    recs = att.select(*cols, F.lit(KIND_ATTEMPT).alias("kind_rank")).unionByName(
-        reg.select(*cols, F.lit(KIND_REGISTRATION).alias("kind_rank"))
-    ).withColumn("login_key", pair_key())
+    """Alerts among decoded messages: columns partition, offset, ts, user_id, ip, result.
+
+    Both feeds come from one decoded pass (no union of two scans); the first record per
+    pair key is taken in wire arrival order.
+    """
+    recs = wire.detection_records_from_wire(decoded).drop("record_key")
     firsts = detect.first_record_per_key(recs, order=WIRE_ORDER)
     return firsts.filter(F.col("kind_rank") == KIND_ATTEMPT).select(
-        "partition", "offset", "ts", "user_id", "ip", "result"
+        "partition", F.col("seq").alias("offset"), "ts", "user_id", "ip", "result"
     )
 
 

@@ -53,9 +53,13 @@ def first_records_stream(attempts: DataFrame, registrations: DataFrame) -> DataF
     Columns: login_key, first (struct of FIRST_RECORD), first_seen, last_seen. Run it in
     update mode.
     """
-    recs = detect.detection_records(attempts, registrations).withColumn(
-        "batch_time", F.current_timestamp()
-    )
+    return first_records_stream_of(detect.detection_records(attempts, registrations))
+
+
+def first_records_stream_of(records: DataFrame) -> DataFrame:
+    """``first_records_stream`` over ready detection records (login_key, ts, kind_rank,
+    seq, record_key, user_id, ip, result)."""
+    recs = records.withColumn("batch_time", F.current_timestamp())
     return recs.groupBy("login_key").agg(
         F.min(F.struct(*FIRST_RECORD)).alias("first"),
         F.min("batch_time").alias("first_seen"),

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from login_watch.functions.keys import key_bytes, login_json
 from login_watch.session import run_folder
 from login_watch.sources import tables, wire
-from login_watch.streaming.detect_stream import await_caught_up, first_records_stream, new_alerts
+from login_watch.streaming.detect_stream import await_caught_up, first_records_stream_of, new_alerts
 
 ALERTS_TOPIC = "auth.login.unknown_ip"
 
@@ -49,7 +49,8 @@ def first_records_from_capture(capture: DataFrame) -> DataFrame:
     """Streaming first record per pair key from raw messages of both feeds (update
     mode); ``seq`` is the message offset."""
     passed, _ = wire.split_malformed(capture)
-    return first_records_stream(wire.attempts_from_wire(passed), wire.registrations_from_wire(passed))
+    recs = wire.detection_records_from_wire(passed).drop("partition")
+    return first_records_stream_of(recs)
 
 
 def messages(alerts: DataFrame) -> DataFrame:
