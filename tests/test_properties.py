@@ -117,3 +117,28 @@ def test_replay_by_offset_marks_differences(spark):
     # One alert per pair key in offset order as well.
     keys = replay.select(F.format_string("%d:%s", "user_id", "ip").alias("k"))
     assert keys.distinct().count() == len(rows)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(record, min_size=1, max_size=25), st.lists(st.integers(0, 5), max_size=3))
+def test_incremental_batches_equal_backfill(spark, log, cuts):
+    import tempfile
+
+    from login_watch.plans import incremental
+
+    a, r = frames(spark, log)
+    store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pairs"
+    spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_PAIRS]).write.partitionBy("batch_id").parquet(store)
+    edges = [START + dt.timedelta(minutes=c) for c in sorted(set(cuts))]
+    bounds = [None, *edges, None]
+    got = []
+    for b in range(len(bounds) - 1):
+        lo, hi = bounds[b], bounds[b + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("ts") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("ts") < F.lit(hi))
+        out = incremental.run_incremental_batch(spark, a.filter(cond), r.filter(cond), store, b)
+        got += [x.seq for x in out.collect()]
+    assert sorted(got) == sequential_model(log)
