@@ -5,17 +5,19 @@ known-IP feed, so a pair alerts once. Over a bounded history that feedback loop
 to one rule: union the eligible attempts with the registrations, find the first record of
 each pair key in arrival order, and alert when that record is an attempt.
 
-"First record per key" is a ``min`` over a struct whose leading fields are the arrival
-order. It is an aggregate, so Spark combines it map-side before the shuffle: a hot key
-(a shared gateway, a sprayed service account) costs one row per map task in the
-exchange, never its whole history in one task. Redelivered copies share a ``seq`` and are
-identical, so they never change a minimum and need no separate de-duplication pass.
+"First record per key" is ``row_number() == 1`` over the key ordered by arrival. Spark
+plans it with a partial group limit before the shuffle (``WindowGroupLimit``): each map
+task keeps only its first row per key, so a hot key (a shared gateway, a sprayed
+service account) costs one row per map task in the exchange, never its whole history in
+one task. Redelivered copies share a ``seq`` and are identical, so whichever copy wins
+gives the same row and no separate de-duplication pass is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from login_watch.functions.keys import (
     KIND_ATTEMPT,
@@ -60,6 +62,16 @@ def detection_records(attempts: DataFrame, registrations: DataFrame) -> DataFram
     return a.unionByName(r).withColumn("login_key", pair_key("user_id", "ip"))
 
 
+def first_row_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """The first row of each ``key`` by ``order``; all columns kept, one row per key.
+
+    ``row_number() == 1`` lets Spark insert a partial group limit before the exchange,
+    so at most one row per key leaves each map task.
+    """
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("_first", rank).filter(F.col("_first") == 1).drop("_first")
+
+
 def first_record_per_key(
     records: DataFrame,
     key: str = "login_key",
@@ -67,12 +79,12 @@ def first_record_per_key(
 ) -> DataFrame:
     """The first record of each key in arrival order (by default ts, kind_rank, seq).
 
-    Every column other than ``key`` and ``order`` is carried along. One output row per
+    Every column is carried along, the key and order columns first. One output row per
     key.
     """
     payload = [c for c in records.columns if c != key and c not in order]
-    first = F.min(F.struct(*order, *payload)).alias("first")
-    return records.groupBy(key).agg(first).select(key, "first.*")
+    firsts = first_row_per_key(records, key, [F.col(c).asc() for c in order])
+    return firsts.select(key, *order, *payload)
 
 
 def first_records(attempts: DataFrame, registrations: DataFrame) -> DataFrame:

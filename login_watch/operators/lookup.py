@@ -25,6 +25,7 @@ from login_watch.functions.keys import (
     is_eligible,
     pair_key,
 )
+from login_watch.operators import detect
 from login_watch.operators.records import dedupe_by_seq
 from login_watch.sources import tables
 
@@ -77,15 +78,13 @@ def unknown_ips_against_table(attempts: DataFrame, known_pairs: DataFrame) -> Da
 def known_ips_latest(registrations: DataFrame) -> DataFrame:
     """Latest registration per pair key by (ts, seq): an upsert where the last write wins.
 
-    A ``max`` over a struct led by the order columns, combined map-side.
+    The first row per key in descending (ts, seq), with a partial group limit before the
+    exchange.
     """
-    latest = F.max(F.struct("ts", "seq", "record_key", "user_id", "ip", "result")).alias("r")
-    return (
-        registrations.withColumn("login_key", pair_key())
-        .groupBy("login_key")
-        .agg(latest)
-        .select("login_key", "r.seq", "r.ts", "r.record_key", "r.user_id", "r.ip", "r.result")
+    keyed = registrations.select(
+        pair_key().alias("login_key"), "seq", "ts", "record_key", "user_id", "ip", "result"
     )
+    return detect.first_row_per_key(keyed, "login_key", [F.col("ts").desc(), F.col("seq").desc()])
 
 
 def lookup_known_ip(attempts: DataFrame, registrations: DataFrame) -> DataFrame:

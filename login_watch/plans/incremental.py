@@ -102,12 +102,11 @@ def run_incremental_batch(
 def compact_known_pairs(store: DataFrame) -> DataFrame:
     """One row per stored key: the row of the smallest batch, then smallest seq.
 
-    A ``min`` over a struct led by (batch_id, learned_seq), combined map-side.
+    The first row per key by (batch_id, learned_seq), with a partial group limit before
+    the exchange.
     """
-    first = F.min(F.struct("batch_id", "learned_seq", "user_id", "ip", "learned_ts")).alias("k")
-    return store.groupBy("login_key").agg(first).select(
-        "login_key", "k.user_id", "k.ip", "k.learned_seq", "k.learned_ts", "k.batch_id"
-    )
+    first = detect.first_row_per_key(store, "login_key", [F.col("batch_id"), F.col("learned_seq")])
+    return first.select(*STORE_COLUMNS)
 
 
 def upsert_known_pairs(store: DataFrame, attempts: DataFrame, registrations: DataFrame) -> DataFrame:
