@@ -27,7 +27,7 @@ the present rather than replaying history.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -172,18 +172,21 @@ def start_detection(
     available_now: bool = False,
     processing_time: str | None = None,
     query_name: str | None = None,
+    fan_out: Callable[[DataFrame, str, str, int], None] = sinks.fan_out,
 ) -> StreamingQuery:
     """Start delivering alerts to both outputs, one fan-out per micro-batch.
 
     ``stream`` is either ``first_records_stream`` (update mode; the alerts of each
     micro-batch are its new attempt keys) or ``seeded_detection_stream`` (append mode;
-    its rows are alerts).
+    its rows are alerts). ``fan_out(alerts, alerts_path, known_ips_path, batch_id)``
+    delivers one micro-batch; it must be idempotent per ``batch_id``, since a failed
+    micro-batch is delivered again after a restart.
     """
     aggregated = "first_seen" in stream.columns
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         alerts = new_alerts(batch) if aggregated else batch
-        sinks.fan_out(alerts, alerts_path, known_ips_path, batch_id)
+        fan_out(alerts, alerts_path, known_ips_path, batch_id)
 
     writer = (
         stream.writeStream.outputMode("update" if aggregated else "append")

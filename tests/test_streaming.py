@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from login_watch.operators import detect, lookup
@@ -158,3 +160,36 @@ def test_fan_out_retry_leaves_sinks_equal(spark, scratch):
     assert_same_rows(got_k, want)
     keys = spark.read.parquet(k_path).select(F.hex("key").alias("k"), "user_id").collect()
     assert all((x.user_id is None) == (x.k is None) for x in keys)
+
+
+def test_micro_batch_failing_between_sinks_is_completed_on_restart(spark, scratch):
+    root = sf_dir("sf0.001")
+    a, r = tables.attempts(spark, root), tables.registrations(spark, root)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    failures = {"left": 1}
+
+    def flaky_fan_out(alerts, alerts_path, known_path, batch_id):
+        sinks.write_alert_feed(alerts, alerts_path, batch_id)
+        if failures["left"]:
+            failures["left"] -= 1
+            # A made-up failure after the first of the two writes.
+            raise RuntimeError("made-up failure between the two sink writes")
+        sinks.fan_out(alerts, alerts_path, known_path, batch_id)
+
+    def run_once():
+        firsts = detect_stream.first_records_stream(
+            tables.read_table_stream(spark, root, tables.LOGIN_ATTEMPTS),
+            tables.read_table_stream(spark, root, tables.KNOWN_IP_REGISTRATIONS),
+        )
+        q = detect_stream.start_detection(
+            firsts, f"{out}/alerts", f"{out}/known", ck, available_now=True, fan_out=flaky_fan_out
+        )
+        detect_stream.await_caught_up(q, 600)
+
+    with pytest.raises(StreamingQueryException):
+        run_once()
+    run_once()
+    want = detect.detect_unknown_ips(a, r).collect()
+    assert_same_rows(detect_stream.read_alerts(spark, f"{out}/alerts").collect(), want)
+    known = spark.read.parquet(f"{out}/known").select("seq", "ts", "user_id", "ip", "result")
+    assert_same_rows(known.collect(), want)
