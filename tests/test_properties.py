@@ -23,6 +23,11 @@ record = st.tuples(
 )
 
 
+def naive_utc(ts):
+    """Collected timestamps come back as naive UTC datetimes (session time zone UTC)."""
+    return None if ts is None else ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
 def sequential_model(log):
     """The streaming rule replayed record by record: a set of known keys."""
     order = sorted(range(len(log)), key=lambda i: (log[i][4], 0 if log[i][0] == "K" else 1, i))
@@ -142,3 +147,38 @@ def test_incremental_batches_equal_backfill(spark, log, cuts):
         out = incremental.run_incremental_batch(spark, a.filter(cond), r.filter(cond), store, b)
         got += [x.seq for x in out.collect()]
     assert sorted(got) == sequential_model(log)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(record, min_size=1, max_size=30))
+def test_asof_lookup_across_small_buckets_equals_brute_force(spark, log):
+    from login_watch.operators import lookup
+
+    a, r = frames(spark, log)
+    # One-minute buckets: records spread over minutes, so most carries cross buckets.
+    got = {x.seq: (x.known_seq, x.known_ts) for x in lookup.lookup_known_ip_asof(a, r, 60_000_000).collect()}
+
+    def key(user, ip):
+        return f"{'null' if user is None else user}:{'null' if ip is None else ip}"
+
+    regs = [(START + dt.timedelta(minutes=m), i, key(u, ip)) for i, (k, u, ip, _, m) in enumerate(log) if k == "K"]
+    want = {}
+    for i, (kind, user, ip, result, minute) in enumerate(log):
+        if kind != "A" or result == "FAILURE":
+            continue
+        ts = START + dt.timedelta(minutes=minute)
+        hits = [(rt, rs) for rt, rs, rk in regs if rk == key(user, ip) and rt <= ts]
+        best = max(hits) if hits else (None, None)
+        want[i] = (best[1], naive_utc(best[0]))
+    assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 50)), min_size=1, max_size=40))
+def test_running_max_across_small_buckets_equals_brute_force(spark, rows):
+    data = [(p, seq, START + dt.timedelta(minutes=m)) for seq, (p, m) in enumerate(rows)]
+    df = spark.createDataFrame(data, "partition int, seq bigint, ts timestamp")
+    got = {x.seq: x.prev_max for x in reports.running_max_before(df, "partition", "seq", "ts", 4).collect()}
+    for p, seq, _ in data:
+        before = [t for q, s, t in data if q == p and s < seq]
+        assert got[seq] == (naive_utc(max(before)) if before else None)
