@@ -31,6 +31,8 @@ CASES = [
     (b"{'user_id':7}", OK, (7, None, None)),
     (b"{user_id:7}", OK, (7, None, None)),
     (b'{"user_id":7/*c*/}', OK, (7, None, None)),
+    (b'{"user_id":7} // a comment after the object', OK, (7, None, None)),
+    (b'/* before */ {"user_id":7} /* after */', OK, (7, None, None)),
     (b'{"user_id":1,"user_id":2}', OK, (2, None, None)),
     (b'{"ip":12}', OK, (None, "12", None)),
     (b'{"ip":1.50}', OK, (None, "1.50", None)),
