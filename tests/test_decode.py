@@ -136,3 +136,30 @@ def test_quarantine_job(spark, scratch):
         r.topic: r["count"] for r in rejected.groupBy("topic").count().collect()
     }
     assert passed.count() + rejected.count() == w.select(*wire.MESSAGE_ID).distinct().count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_key_check_matches_python_key_decoding(spark, scale):
+    w = tables.wire(spark, sf_dir(scale))
+    values = {
+        (r.partition, r.offset): r.user_id
+        for r in wire.decode_login_records(w).filter(F.col("topic") == wire.KNOWN_IPS_TOPIC).collect()
+    }
+    want = set()
+    seen = set()
+    for m in w.filter(F.col("topic") == wire.KNOWN_IPS_TOPIC).collect():
+        ident = (m.partition, m.offset)
+        if ident in seen:
+            continue
+        seen.add(ident)
+        key = None if m.key is None else bytes(m.key)
+        if key is None:
+            state, rk = "null", None
+        elif len(key) != 4:
+            state, rk = "bad_length", None
+        else:
+            state, rk = "ok", int.from_bytes(key, "big", signed=True)
+        if state != "ok" or rk != values[ident]:
+            want.add((m.partition, m.offset, state, rk, values[ident]))
+    got = {tuple(r) for r in wire.known_ip_key_check(w).collect()}
+    assert got == want
