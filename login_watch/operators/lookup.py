@@ -4,8 +4,9 @@ These operators screen attempts against a table that does not change while they
 the complete registration feed, its latest row per key, a caller's stored pair table,
 or the table as it stood when each attempt arrived (as-of lookup).
 
-Every lookup side is first reduced to one row per pair key by an aggregate, which Spark
-combines map-side, so a heavily registered key never multiplies attempt rows. The join
+Every lookup side is first reduced to one row per pair key (a ``distinct`` or a first row
+per key), which Spark reduces before its shuffle, so a heavily registered key never
+multiplies attempt rows. The join
 itself is left to the optimizer: Spark broadcasts the reduced side only when its measured
 size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a sort-merge
 join, whose skewed partitions adaptive execution splits. The table grows without bound,

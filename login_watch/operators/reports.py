@@ -2,9 +2,9 @@
 
 Reports never re-implement detection: they start from the first record of each pair key
 (``detect.first_records``) or from eligible attempts marked as alert or not
-(``mark_alerts``). Counts are per distinct ``seq``; copies are removed by an aggregate on
-``seq`` before any per-user, per-day or per-key grouping, so every exchange is either
-keyed by a nearly unique value or preceded by a map-side partial aggregate.
+(``mark_alerts``). Counts are per distinct ``seq``; copies (identical rows) are removed by
+a ``distinct`` before any per-user, per-day or per-key grouping, so every exchange is
+either spread by a nearly unique value or preceded by a map-side partial aggregate.
 """
 
 from __future__ import annotations
