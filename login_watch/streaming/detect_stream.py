@@ -87,8 +87,6 @@ class FirstRecordProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         if self.known.exists():
-            for _ in rows:
-                pass
             return
         best = None
         for chunk in rows:
