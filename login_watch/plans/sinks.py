@@ -20,6 +20,22 @@ from login_watch.sources import tables
 
 ALERTS_TOPIC = "auth.login.unknown_ip"
 
+# Layout of both sink tables (the alert feed and the known-IP write-back).
+ALERT_FEED_SCHEMA = (
+    "seq bigint, ts timestamp, user_id int, ip string, result string, key binary, value binary,"
+    " batch_id bigint"
+)
+KNOWN_IP_FEED_SCHEMA = (
+    "seq bigint, ts timestamp, record_key int, user_id int, ip string, result string,"
+    " key binary, value binary, batch_id bigint"
+)
+
+
+def prepare(spark: SparkSession, path: str, schema: str) -> None:
+    """Create an output table folder (no rows) so it can be read before any batch
+    writes to it; an existing table is left as it is."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(path)
+
 
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Alert-feed messages: ``seq``, the 4-byte user key as hex and the JSON value.
@@ -89,13 +105,15 @@ def fan_out(alerts: DataFrame, alerts_path: str, known_ips_path: str, batch_id:
     """
     spark = alerts.sparkSession
     write_alert_feed(alerts, alerts_path, batch_id)
-    written = spark.read.parquet(alerts_path).filter(F.col("batch_id") == batch_id)
+    written = spark.read.schema(ALERT_FEED_SCHEMA).parquet(alerts_path).filter(F.col("batch_id") == batch_id)
     write_known_ip_feed(written.select("seq", "ts", "user_id", "ip", "result"), known_ips_path, batch_id)
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
-    """The alert rows held by a sink folder, all batches."""
-    return spark.read.parquet(path).select("batch_id", "seq", "ts", "user_id", "ip", "result")
+    """The alert rows held by a sink folder (either sink), all batches."""
+    return spark.read.schema(ALERT_FEED_SCHEMA).parquet(path).select(
+        "batch_id", "seq", "ts", "user_id", "ip", "result"
+    )
 
 
 def fan_out_rows(alerts_sink: DataFrame, known_ips_sink: DataFrame) -> DataFrame:

@@ -181,6 +181,9 @@ def start_detection(
     micro-batch is delivered again after a restart.
     """
     aggregated = "first_seen" in stream.columns
+    spark = stream.sparkSession
+    sinks.prepare(spark, alerts_path, sinks.ALERT_FEED_SCHEMA)
+    sinks.prepare(spark, known_ips_path, sinks.KNOWN_IP_FEED_SCHEMA)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         alerts = new_alerts(batch) if aggregated else batch

@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from login_watch.functions.keys import utc_hour_start
+from login_watch.plans import sinks
 from login_watch.session import run_folder
 from login_watch.sources import tables
 from login_watch.streaming.detect_stream import await_caught_up, first_records_stream, new_alerts
 
 
+COUNTS_SCHEMA = "hour_start timestamp, alerts bigint, batch_id bigint"
+
+
 def hourly_delta(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy(utc_hour_start("ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("alerts")
@@ -31,6 +35,7 @@ def start_hourly_counts(
 
     ``first_records`` is ``detect_stream.first_records_stream`` of the two feeds.
     """
+    sinks.prepare(first_records.sparkSession, counts_path, COUNTS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         (
@@ -55,7 +60,7 @@ def start_hourly_counts(
 def hourly_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     """Current count per hour with at least one alert."""
     return (
-        spark.read.parquet(counts_path)
+        spark.read.schema(COUNTS_SCHEMA).parquet(counts_path)
         .groupBy("hour_start")
         .agg(F.sum("alerts").cast("bigint").alias("alerts"))
         .filter(F.col("alerts") > 0)

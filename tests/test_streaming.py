@@ -193,3 +193,23 @@ def test_micro_batch_failing_between_sinks_is_completed_on_restart(spark, scratc
     assert_same_rows(detect_stream.read_alerts(spark, f"{out}/alerts").collect(), want)
     known = spark.read.parquet(f"{out}/known").select("seq", "ts", "user_id", "ip", "result")
     assert_same_rows(known.collect(), want)
+
+
+def test_stream_without_alerts_leaves_empty_readable_sinks(spark, scratch):
+    ts = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    spark.createDataFrame(
+        [(1, ts, 0, 5, "10.0.0.1", "FAILURE")], tables.SCHEMAS[tables.LOGIN_ATTEMPTS]
+    ).write.parquet(f"{scratch}/a/slice-000")
+    spark.createDataFrame(
+        [(1, ts, 0, 5, 5, "10.0.0.2", "SUCCESS")], tables.SCHEMAS[tables.KNOWN_IP_REGISTRATIONS]
+    ).write.parquet(f"{scratch}/r/slice-000")
+    firsts = detect_stream.first_records_stream(
+        stream_of(spark, f"{scratch}/a", tables.LOGIN_ATTEMPTS),
+        stream_of(spark, f"{scratch}/r", tables.KNOWN_IP_REGISTRATIONS),
+    )
+    q = detect_stream.start_detection(
+        firsts, f"{scratch}/alerts", f"{scratch}/known", f"{scratch}/ck", available_now=True
+    )
+    detect_stream.await_caught_up(q, 600)
+    assert detect_stream.read_alerts(spark, f"{scratch}/alerts").count() == 0
+    assert sinks.read_sink(spark, f"{scratch}/known").count() == 0
