@@ -15,11 +15,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from login_watch.functions.decode import MALFORMED
+from login_watch.plans import sinks
 from login_watch.session import run_folder
 from login_watch.sources import tables, wire
 from login_watch.streaming.detect_stream import await_caught_up
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "status", "user_id", "ip", "result"]
+DECODED_SCHEMA = (
+    "topic string, partition int, offset bigint, status string, user_id int, ip string,"
+    " result string, ts timestamp, batch_id bigint"
+)
+QUARANTINE_SCHEMA = (
+    "topic string, partition int, offset bigint, ts timestamp, key binary, value binary,"
+    " batch_id bigint"
+)
 
 
 def decoded_capture_stream(capture: DataFrame) -> DataFrame:
@@ -41,6 +50,8 @@ def start_decode(
     decoded: DataFrame, decoded_path: str, quarantine_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Start writing decoded rows and quarantined messages per micro-batch."""
+    sinks.prepare(decoded.sparkSession, decoded_path, DECODED_SCHEMA)
+    sinks.prepare(decoded.sparkSession, quarantine_path, QUARANTINE_SCHEMA)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -58,7 +69,7 @@ def start_decode(
 
 
 def read_decoded(spark: SparkSession, decoded_path: str) -> DataFrame:
-    return spark.read.parquet(decoded_path).select(*DECODED_COLUMNS)
+    return spark.read.schema(DECODED_SCHEMA).parquet(decoded_path).select(*DECODED_COLUMNS)
 
 
 def run_decode_wire_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from login_watch.functions.keys import pair_key
+from login_watch.operators import detect
+from login_watch.plans import sinks
 from login_watch.session import run_folder
 from login_watch.sources import tables
 from login_watch.streaming.detect_stream import await_caught_up
 
 LATEST_COLUMNS = ["login_key", "seq", "ts", "record_key", "user_id", "ip", "result"]
+LATEST_SCHEMA = (
+    "login_key string, seq bigint, ts timestamp, record_key int, user_id int, ip string,"
+    " result string, batch_id bigint"
+)
 
 
 def latest_registrations_stream(registrations: DataFrame) -> DataFrame:
@@ -36,6 +42,7 @@ def start_latest(
     latest: DataFrame, path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Write the keys changed by each micro-batch under its batch id."""
+    sinks.prepare(latest.sparkSession, path, LATEST_SCHEMA)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         (
@@ -53,14 +60,10 @@ def start_latest(
 
 
 def current_latest(spark: SparkSession, path: str) -> DataFrame:
-    """Latest row per key over all emitted batches."""
-    last = F.max(F.struct("ts", "seq", "record_key", "user_id", "ip", "result")).alias("r")
-    return (
-        spark.read.parquet(path)
-        .groupBy("login_key")
-        .agg(last)
-        .select("login_key", "r.seq", "r.ts", "r.record_key", "r.user_id", "r.ip", "r.result")
-    )
+    """Latest row per key over all emitted batches (first row per key by descending
+    ts and seq)."""
+    emitted = spark.read.schema(LATEST_SCHEMA).parquet(path).select(*LATEST_COLUMNS)
+    return detect.first_row_per_key(emitted, "login_key", [F.col("ts").desc(), F.col("seq").desc()])
 
 
 def run_known_ips_latest_stream(spark: SparkSession, root: str) -> DataFrame:
