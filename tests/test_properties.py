@@ -182,3 +182,22 @@ def test_running_max_across_small_buckets_equals_brute_force(spark, rows):
     for p, seq, _ in data:
         before = [t for q, s, t in data if q == p and s < seq]
         assert got[seq] == (naive_utc(max(before)) if before else None)
+
+
+def test_replay_by_offset_handles_a_late_record_when_it_arrives(spark):
+    def t(h, m=0):
+        return START.replace(hour=h, minute=m)
+
+    att = spark.createDataFrame(
+        [(0, t(10), 0, 1, "a", "SUCCESS"), (1, t(9), 0, 1, "b", "SUCCESS")],
+        tables.SCHEMAS[tables.LOGIN_ATTEMPTS],
+    )
+    reg = spark.createDataFrame(
+        [(0, t(9, 30), 0, 1, 1, "b", "SUCCESS")], tables.SCHEMAS[tables.KNOWN_IP_REGISTRATIONS]
+    )
+    # By timestamp, attempt 1 (09:00) precedes the registration (09:30) and alerts. Read in
+    # offset order it arrives after attempt 0, at 10:00, when the pair is already known.
+    by_ts = sorted(x.seq for x in detect.detect_unknown_ips(att, reg).collect())
+    assert by_ts == [0, 1]
+    replay = {x.seq: (x.alert_by_ts, naive_utc(x.processed_ts)) for x in reports.replay_alerts_by_offset(att, reg).collect()}
+    assert replay == {0: (True, naive_utc(t(10)))}
