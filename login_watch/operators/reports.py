@@ -351,6 +351,51 @@ def detect_unknown_ips_with_writeback_lag(
     return alerts.select("seq", "ts", "user_id", "ip", "result", (~is_first).alias("extra"))
 
 
+def alert_bursts(
+    attempts: DataFrame, registrations: DataFrame, window_seconds: int = 3600, min_alerts: int = 3
+) -> DataFrame:
+    """Users with at least ``min_alerts`` alerts within ``window_seconds``: a taken-over
+    account or a device roaming across networks.
+
+    For every alert of a user, the burst ending there counts the user's alerts with ts in
+    (ts - window, ts]. Time is cut into buckets of one window, so each such span touches
+    only the alert's bucket and the one before; each alert is also copied into the next
+    bucket, and a range window within (user, bucket) counts the span. The work per task
+    is bounded by one user's alerts in two buckets. One row per user whose largest burst
+    reaches ``min_alerts``: the burst size, the end of its first densest span, and the
+    user's total alerts.
+    """
+    span = int(window_seconds) * 1_000_000
+    alerts = (
+        detect.detect_unknown_ips(attempts, registrations)
+        .filter(F.col("user_id").isNotNull())
+        .select("user_id", "ts", F.unix_micros("ts").alias("micros"))
+    )
+    bucket = F.floor(F.col("micros") / F.lit(span))
+    own = alerts.withColumn("bucket", bucket).withColumn("own", F.lit(True))
+    carried = alerts.withColumn("bucket", bucket + 1).withColumn("own", F.lit(False))
+    within = Window.partitionBy("user_id", "bucket").orderBy("micros").rangeBetween(-(span - 1), 0)
+    bursts = (
+        own.unionByName(carried)
+        .withColumn("burst", F.count(F.lit(1)).over(within))
+        .filter(F.col("own"))
+    )
+    totals = alerts.groupBy("user_id").agg(F.count(F.lit(1)).alias("alerts"))
+    densest = detect.first_row_per_key(
+        bursts.select("user_id", "burst", "ts"), "user_id", [F.col("burst").desc(), F.col("ts").asc()]
+    )
+    return (
+        densest.filter(F.col("burst") >= min_alerts)
+        .join(totals, "user_id")
+        .select(
+            "user_id",
+            F.col("burst").cast("bigint").alias("max_alerts_in_window"),
+            F.col("ts").alias("window_end"),
+            "alerts",
+        )
+    )
+
+
 def approx_distinct_known_pairs(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """HyperLogLog++ estimate of the number of pairs the detector state holds.
 
@@ -434,6 +479,10 @@ def run_detect_unknown_ips_with_writeback_lag(spark: SparkSession, root: str) ->
     )
 
 
+def run_alert_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return alert_bursts(tables.attempts(spark, root), tables.registrations(spark, root))
+
+
 def run_approx_distinct_known_pairs(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_known_pairs(tables.attempts(spark, root), tables.registrations(spark, root))
 

@@ -201,3 +201,31 @@ def test_replay_by_offset_handles_a_late_record_when_it_arrives(spark):
     assert by_ts == [0, 1]
     replay = {x.seq: (x.alert_by_ts, naive_utc(x.processed_ts)) for x in reports.replay_alerts_by_offset(att, reg).collect()}
     assert replay == {0: (True, naive_utc(t(10)))}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from([1, 2]), st.integers(0, 400), st.sampled_from(["a", "b", "c", "d", "e", "f"])),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_alert_bursts_equal_brute_force(spark, rows):
+    # Each attempt is a first login of its pair unless the pair repeats; minutes spread
+    # the alerts over several one-hour buckets.
+    log = [("A", user, ip, "SUCCESS", minute) for user, minute, ip in rows]
+    att = [(i, START + dt.timedelta(minutes=m), 0, u, ip, res) for i, (_, u, ip, res, m) in enumerate(log)]
+    a = spark.createDataFrame(att, tables.SCHEMAS[tables.LOGIN_ATTEMPTS])
+    r = spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_IP_REGISTRATIONS])
+    got = {x.user_id: (x.max_alerts_in_window, naive_utc(x.window_end), x.alerts) for x in reports.alert_bursts(a, r, 3600, 2).collect()}
+    alerts = [(att[i][3], att[i][1]) for i in sequential_model([(k, u, ip, res, m) for k, u, ip, res, m in log])]
+    want = {}
+    for user in {u for u, _ in alerts}:
+        times = sorted(t for u, t in alerts if u == user)
+        best = max(
+            ((sum(1 for s in times if t - dt.timedelta(hours=1) < s <= t), -times.index(t), t) for t in times)
+        )
+        if best[0] >= 2:
+            want[user] = (best[0], naive_utc(best[2]), len(times))
+    assert got == want
