@@ -396,6 +396,55 @@ def alert_bursts(
     )
 
 
+def failed_then_new_ip(
+    attempts: DataFrame, registrations: DataFrame, window_seconds: int = 3600
+) -> DataFrame:
+    """Alerts preceded by failed attempts of the same user from other addresses within
+    ``window_seconds``: guessing from several places, then a success from a new one.
+
+    For each alert, ``failed_elsewhere`` counts the user's failed attempts (result
+    exactly FAILURE, each seq once) with ts in (ts - window, ts] whose address differs
+    from the alert's (null matches null). It is all such failures minus those from the
+    alert's own address, two range windows over (user, bucket) and (user, address,
+    bucket), where failures are also copied into the next one-window bucket. Work per
+    task is bounded by one user's records in two buckets. Only alerts with at least one
+    such failure are returned.
+    """
+    span = int(window_seconds) * 1_000_000
+    micros = F.unix_micros("ts").alias("micros")
+    alerts = (
+        detect.detect_unknown_ips(attempts, registrations)
+        .filter(F.col("user_id").isNotNull())
+        .select("seq", "ts", "user_id", "ip", "result", micros, F.lit(True).alias("is_alert"))
+    )
+    failures = (
+        attempts.filter(is_failure() & F.col("user_id").isNotNull())
+        .select("seq", "ts", "user_id", "ip", "result")
+        .distinct()
+        .select("seq", "ts", "user_id", "ip", "result", micros, F.lit(False).alias("is_alert"))
+    )
+    bucket = F.floor(F.col("micros") / F.lit(span))
+    rows = (
+        alerts.withColumn("bucket", bucket)
+        .unionByName(failures.withColumn("bucket", bucket))
+        .unionByName(failures.withColumn("bucket", bucket + 1))
+    )
+    failed = F.count(F.when(~F.col("is_alert"), True))
+    by_user = Window.partitionBy("user_id", "bucket").orderBy("micros").rangeBetween(-(span - 1), 0)
+    by_address = (
+        Window.partitionBy("user_id", "ip", "bucket").orderBy("micros").rangeBetween(-(span - 1), 0)
+    )
+    counted = (
+        rows.withColumn("failed_all", failed.over(by_user))
+        .withColumn("failed_same", failed.over(by_address))
+        .filter(F.col("is_alert"))
+        .withColumn("failed_elsewhere", (F.col("failed_all") - F.col("failed_same")).cast("bigint"))
+    )
+    return counted.filter(F.col("failed_elsewhere") > 0).select(
+        "seq", "ts", "user_id", "ip", "result", "failed_elsewhere"
+    )
+
+
 def approx_distinct_known_pairs(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """HyperLogLog++ estimate of the number of pairs the detector state holds.
 
@@ -483,6 +532,10 @@ def run_alert_bursts(spark: SparkSession, root: str) -> DataFrame:
     return alert_bursts(tables.attempts(spark, root), tables.registrations(spark, root))
 
 
+def run_failed_then_new_ip(spark: SparkSession, root: str) -> DataFrame:
+    return failed_then_new_ip(tables.attempts(spark, root), tables.registrations(spark, root))
+
+
 def run_approx_distinct_known_pairs(spark: SparkSession, root: str) -> DataFrame:
     return approx_distinct_known_pairs(tables.attempts(spark, root), tables.registrations(spark, root))
 

@@ -229,3 +229,35 @@ def test_alert_bursts_equal_brute_force(spark, rows):
         if best[0] >= 2:
             want[user] = (best[0], naive_utc(best[2]), len(times))
     assert got == want
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from([1, 2]),
+            st.integers(0, 300),
+            st.sampled_from([None, "a", "b", "c"]),
+            st.sampled_from(["SUCCESS", "FAILURE", "FAILURE"]),
+        ),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_failed_then_new_ip_equals_brute_force(spark, rows):
+    log = [("A", user, ip, res, minute) for user, minute, ip, res in rows]
+    att = [(i, START + dt.timedelta(minutes=m), 0, u, ip, res) for i, (_, u, ip, res, m) in enumerate(log)]
+    a = spark.createDataFrame(att, tables.SCHEMAS[tables.LOGIN_ATTEMPTS])
+    r = spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_IP_REGISTRATIONS])
+    got = {x.seq: x.failed_elsewhere for x in reports.failed_then_new_ip(a, r, 3600).collect()}
+    want = {}
+    for i in sequential_model(log):
+        _, ts, _, user, ip, _ = att[i]
+        n = sum(
+            1
+            for _, t2, _, u2, ip2, res2 in att
+            if res2 == "FAILURE" and u2 == user and ip2 != ip and ts - dt.timedelta(hours=1) < t2 <= ts
+        )
+        if n:
+            want[i] = n
+    assert got == want
