@@ -1,0 +1,44 @@
+"""Connected components of a graph that is given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from login_watch.llm.common import saved
+
+
+def _star(pairs: DataFrame) -> DataFrame:
+    """Link the neighbours ``b`` of each node ``a``, and ``a``, to the smallest of them."""
+    least = pairs.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+    return pairs.join(least, "a")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    return _star(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    joined = _star(edges)
+    to_low = joined.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+    return to_low.where("a > b").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (a, b: long); root is the smallest node reachable.
+
+    Large-star and small-star steps alternate until the links form stars. Each pass keeps at
+    most as many links as before, and its result is stored, so plans stay short. Links from a
+    node to itself and links with a null end are ignored; no links give no rows.
+    """
+    ordered = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current, before = saved(ordered.distinct(), "links"), None
+    while True:
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before:
+            break
+        before = state
+        current = saved(_small_star(_large_star(current)), "links")
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
