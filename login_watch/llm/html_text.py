@@ -170,7 +170,7 @@ def varied(page: list[tuple[str, str]], rng: np.random.Generator) -> list[tuple[
             inner = str(rng.choice(["", "p", "div", "ul li a", "a", "span", "p p", "label", "h3"]))
             out.append((path if rng.random() < 0.4 else f"html body {part} {inner}", text, 0))
         else:
-            tail = words[-1] if rng.random() < 0.6 else str(rng.choice(["p", "h1", "h2", "h3", "li", "td", "pre", "blockquote p", "b", "figcaption"]))
+            tail = "".join(words[-1:]) if rng.random() < 0.6 else str(rng.choice(["p", "h1", "h2", "h3", "li", "td", "pre", "blockquote p", "b", "figcaption"]))
             out.append((path if rng.random() < 0.4 else f"html body {main} {tail}", text, 1))
     # a part with article-like sentences, such as a reader's comment, anywhere on the page
     texts = [text for *_, text in page]
