@@ -42,7 +42,10 @@ def is_failure(result: Column | str = "result") -> Column:
 
 def pair_key(user_id: Column | str = "user_id", ip: Column | str = "ip") -> Column:
     """``"<user_id>:<ip>"``; a null part prints as ``null``. Never null."""
-    return F.format_string("%d:%s", col_or_name(user_id), col_or_name(ip))
+    null = F.lit("null")
+    return F.concat(
+        F.coalesce(col_or_name(user_id).cast("string"), null), F.lit(":"), F.coalesce(col_or_name(ip), null)
+    )
 
 
 def kind_name(kind_rank: Column | str = "kind_rank") -> Column:

@@ -35,6 +35,14 @@ CASES = [
     (b'/* before */ {"user_id":7} /* after */', OK, (7, None, None)),
     (b'{"user_id":1,"user_id":2}', OK, (2, None, None)),
     (b'{"ip":12}', OK, (None, "12", None)),
+    (b'{"user_id":7}] trailing', BAD, None),
+    (b'{"ip":12,"note":"see ip:99"}', OK, (None, "12", None)),
+    (b'{"ip":12,"x":{"ip":34}}', OK, (None, "12", None)),
+    (b'{"ip":10.0.0.1}', OK, (None, "10.0.0.1", None)),
+    (b'{"ip":"a:b,c","result":FAILURE}', OK, (None, "a:b,c", "FAILURE")),
+    (b'{"result":FAILURE/*c*/}', OK, (None, None, "FAILURE")),
+    (b'{"user_id":7,"ip":[a,b]}', BAD, None),
+    (b'{"user_id":7,"x":[1,2]}', OK, (7, None, None)),
     (b'{"ip":1.50}', OK, (None, "1.50", None)),
     (b'{"ip":true}', OK, (None, "true", None)),
     (b'{"result":"failure"}', OK, (None, None, None)),
