@@ -57,7 +57,8 @@ def flag_known(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
 def keep_unknown(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """Eligible attempts whose key no registration has; repeats of a pair all stay."""
     a = keyed_eligible_attempts(attempts)
-    return a.join(registered_keys(registrations), "login_key", "left_anti")
+    # No distinct() on the keys: it would keep adaptive execution from splitting a hot key.
+    return a.join(registrations.select(pair_key().alias("login_key")), "login_key", "left_anti")
 
 
 def rekey_by_user(unknown: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def unknown_ips_against_table(attempts: DataFrame, known_pairs: DataFrame) -> Da
     Every eligible attempt whose key is absent from ``known_pairs.login_key`` is
     returned, however often its pair repeats.
     """
-    stored = known_pairs.select("login_key").distinct()
+    stored = known_pairs.select("login_key")
     a = keyed_eligible_attempts(attempts)
     return rekey_by_user(a.join(stored, "login_key", "left_anti"))
 
