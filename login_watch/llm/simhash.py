@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from login_watch.llm.common import saved, table
@@ -208,11 +208,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     All columns are kept. Of rows with equal doc_id in a group one stays; a null doc_id stays
     only where a group has no other.
     """
-    coded = with_fingerprint(docs, shingle_words)
-    groups = fingerprint_components(saved(coded.select("doc.doc_id", "code"), "coded"), max_bits)
-    order = Window.partitionBy("root").orderBy(F.col("doc.doc_id").asc_nulls_last())
-    ranked = coded.join(groups.select("code", "root"), "code").withColumn("nth", F.row_number().over(order))
-    return ranked.where("nth = 1").select("doc.*")
+
+    def row(doc_id: str, text: str) -> Column:
+        """What names a row, so that texts need neither a second fingerprint nor gathering by group."""
+        return F.struct(F.isnull(doc_id).alias("unnamed"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("content"))
+
+    coded = with_fingerprint(docs.select("doc_id", "text"), shingle_words)
+    coded = saved(coded.select(row("doc.doc_id", "doc.text").alias("row"), "code"), "coded")
+    groups = fingerprint_components(coded.select("row.doc_id", "code"), max_bits)
+    per_code = coded.groupBy("code").agg(F.min("row").alias("row"))
+    chosen = per_code.join(groups, "code").groupBy("root").agg(F.min("row").alias("row"))
+    found = docs.select(row("doc_id", "text").alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")).join(chosen, "row")
+    copies = Window.partitionBy("row").orderBy("row")
+    return found.withColumn("nth", F.row_number().over(copies)).where("nth = 1").select("doc.*")
 
 
 def run_near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
