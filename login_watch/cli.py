@@ -29,11 +29,12 @@ def parser() -> argparse.ArgumentParser:
     b = sub.add_parser("backfill", help="detect over stored history and write both outputs")
     b.add_argument("--tables", required=True)
     b.add_argument("--out", required=True)
+    b.add_argument("--store", help="also write the learned pairs as a new version of this pair store")
     b.add_argument("--batch-id", type=int, default=0)
 
     i = sub.add_parser("incremental", help="process a slice against the stored pair table")
     i.add_argument("--tables", required=True)
-    i.add_argument("--store", required=True, help="pair store folder, partitioned by batch_id")
+    i.add_argument("--store", required=True, help="pair store folder; starts empty if it does not exist")
     i.add_argument("--out", required=True)
     i.add_argument("--batch-id", type=int, required=True)
 
@@ -62,6 +63,10 @@ def main(argv: list[str] | None = None) -> None:
             f"{args.out}/known_ips",
             args.batch_id,
         )
+        if args.store:
+            incremental.store_pairs_after_run(
+                tables.attempts(spark, args.tables), tables.registrations(spark, args.tables), args.store, args.batch_id
+            )
     elif args.job == "incremental":
         alerts = incremental.run_incremental_batch(
             spark,

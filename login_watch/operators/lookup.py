@@ -6,11 +6,12 @@ or the table as it stood when each attempt arrived (as-of lookup).
 
 Every lookup side is first reduced to one row per pair key (a ``distinct`` or a first row
 per key), which Spark reduces before its shuffle, so a heavily registered key never
-multiplies attempt rows. The join
-itself is left to the optimizer: Spark broadcasts the reduced side only when its measured
-size is under ``spark.sql.autoBroadcastJoinThreshold`` and otherwise plans a sort-merge
-join, whose skewed partitions adaptive execution splits. The table grows without bound,
-so no broadcast is forced here.
+multiplies attempt rows. Spark broadcasts the reduced side only when its measured size is
+under ``spark.sql.autoBroadcastJoinThreshold``; the table grows without bound, so no
+broadcast is forced here. In the sort-merge join beyond it, adaptive execution cannot split
+a hot key, because the reduction stands between the shuffle and the join. The attempts of a
+key are therefore dealt over ``SALTS`` partitions (``join_per_key``). Anti joins need no
+reduced side, and adaptive execution splits those.
 """
 
 from __future__ import annotations
@@ -31,6 +32,20 @@ from login_watch.operators.records import dedupe_by_seq
 from login_watch.sources import tables
 
 
+SALTS = 16
+
+
+def join_per_key(attempts: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Left join of ``attempts`` (with ``login_key`` and ``seq``) to one row per key.
+
+    Each row of ``per_key`` is repeated for every salt, and an attempt takes its salt from
+    ``seq``, so the attempts of one key meet it in ``SALTS`` partitions.
+    """
+    repeated = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = attempts.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(SALTS)).cast("int"))
+    return salted.join(repeated, ["login_key", "salt"], "left").drop("salt")
+
+
 def keyed_eligible_attempts(attempts: DataFrame, *extra: str) -> DataFrame:
     """Distinct-seq eligible attempts with their pair key."""
     cols = ["seq", *extra, "user_id", "ip", "result"]
@@ -49,7 +64,7 @@ def flag_known(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """Each eligible attempt with ``is_known``: its key appears in any registration."""
     known = registered_keys(registrations).withColumn("is_known", F.lit(True))
     a = keyed_eligible_attempts(attempts)
-    return a.join(known, "login_key", "left").select(
+    return join_per_key(a, known).select(
         "seq", "login_key", F.coalesce("is_known", F.lit(False)).alias("is_known")
     )
 
@@ -93,7 +108,7 @@ def lookup_known_ip(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """Each eligible attempt with the seq of its key's latest registration (or null)."""
     latest = known_ips_latest(registrations).select("login_key", F.col("seq").alias("known_seq"))
     a = keyed_eligible_attempts(attempts)
-    return a.join(latest, "login_key", "left").select("seq", "login_key", "known_seq")
+    return join_per_key(a, latest).select("seq", "login_key", "known_seq")
 
 
 def lookup_known_ip_asof(

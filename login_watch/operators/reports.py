@@ -22,6 +22,7 @@ from login_watch.functions.keys import (
     utc_day,
 )
 from login_watch.operators import detect
+from login_watch.operators.lookup import join_per_key
 from login_watch.sources import tables
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -182,6 +183,22 @@ def late_arrival_report(attempts: DataFrame, bucket_size: int = 1 << 20) -> Data
     )
 
 
+def first_times(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Per pair key: ``reg_ts``, the time of its earliest registration, and ``first_att``,
+    the (ts, seq) of its first eligible attempt; null where there is none."""
+    att = detect.eligible_attempts(attempts).select(
+        pair_key().alias("login_key"),
+        F.lit(None).cast("timestamp").alias("reg_ts"),
+        F.struct("ts", "seq").alias("first_att"),
+    )
+    reg = registrations.select(
+        pair_key().alias("login_key"), F.col("ts").alias("reg_ts"), F.lit(None).alias("first_att")
+    )
+    return att.unionByName(reg).groupBy("login_key").agg(
+        F.min("reg_ts").alias("reg_ts"), F.min("first_att").alias("first_att")
+    )
+
+
 def registration_hits_daily(attempts: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per UTC day: eligible attempts spared by an earlier registration (covered), repeats
     of a pair seen earlier, and alerts. The three sum to the day's eligible attempts.
@@ -195,9 +212,7 @@ def registration_hits_daily(attempts: DataFrame, registrations: DataFrame) -> Da
         .distinct()
         .withColumn("login_key", pair_key())
     )
-    first_reg = registrations.groupBy(pair_key().alias("login_key")).agg(F.min("ts").alias("reg_ts"))
-    first_att = att.groupBy("login_key").agg(F.min(F.struct("ts", "seq")).alias("first_att"))
-    j = att.join(first_reg, "login_key", "left").join(first_att, "login_key", "left")
+    j = join_per_key(att, first_times(attempts, registrations))
     covered = F.col("reg_ts").isNotNull() & (F.col("reg_ts") <= F.col("ts"))
     repeat = ~covered & (F.col("first_att") < F.struct("ts", "seq"))
     return j.groupBy(utc_day("ts").alias("day")).agg(
@@ -339,9 +354,7 @@ def detect_unknown_ips_with_writeback_lag(
         .distinct()
         .withColumn("login_key", pair_key())
     )
-    first_reg = registrations.groupBy(pair_key().alias("login_key")).agg(F.min("ts").alias("reg_ts"))
-    first_att = att.groupBy("login_key").agg(F.min(F.struct("ts", "seq")).alias("first_att"))
-    j = att.join(first_reg, "login_key", "left").join(first_att, "login_key", "left")
+    j = join_per_key(att, first_times(attempts, registrations))
     lag_micros = int(round(lag_seconds * 1_000_000))
     learned_at = F.timestamp_micros(F.unix_micros("first_att.ts") + F.lit(lag_micros))
     not_covered = F.col("reg_ts").isNull() | (F.col("reg_ts") > F.col("ts"))
@@ -403,8 +416,8 @@ def failed_then_new_ip(
     ``window_seconds``: guessing from several places, then a success from a new one.
 
     For each alert, ``failed_elsewhere`` counts the user's failed attempts (result
-    exactly FAILURE, each seq once) with ts in (ts - window, ts] whose address differs
-    from the alert's (null matches null). It is all such failures minus those from the
+    exactly FAILURE, each seq once) with ts in (ts - window, ts] that came before it in
+    order of (ts, seq) and whose address differs from the alert's (null matches null). It is all such failures minus those from the
     alert's own address, two range windows over (user, bucket) and (user, address,
     bucket), where failures are also copied into the next one-window bucket. Work per
     task is bounded by one user's records in two buckets. Only alerts with at least one
@@ -430,13 +443,16 @@ def failed_then_new_ip(
         .unionByName(failures.withColumn("bucket", bucket + 1))
     )
     failed = F.count(F.when(~F.col("is_alert"), True))
-    by_user = Window.partitionBy("user_id", "bucket").orderBy("micros").rangeBetween(-(span - 1), 0)
-    by_address = (
-        Window.partitionBy("user_id", "ip", "bucket").orderBy("micros").rangeBetween(-(span - 1), 0)
-    )
+
+    def failed_before(*group: str) -> Column:
+        """Failures of the group at earlier times, and at the same time with a smaller seq."""
+        earlier = Window.partitionBy(*group, "bucket").orderBy("micros").rangeBetween(-(span - 1), -1)
+        same_time = Window.partitionBy(*group, "bucket", "micros").orderBy("seq")
+        return failed.over(earlier) + failed.over(same_time.rowsBetween(Window.unboundedPreceding, -1))
+
     counted = (
-        rows.withColumn("failed_all", failed.over(by_user))
-        .withColumn("failed_same", failed.over(by_address))
+        rows.withColumn("failed_all", failed_before("user_id"))
+        .withColumn("failed_same", failed_before("user_id", "ip"))
         .filter(F.col("is_alert"))
         .withColumn("failed_elsewhere", (F.col("failed_all") - F.col("failed_same")).cast("bigint"))
     )
@@ -471,13 +487,13 @@ def approx_distinct_ips_per_user(attempts: DataFrame) -> DataFrame:
 def approx_heavy_ips(attempts: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Addresses behind at least ``min_share`` of eligible attempts.
 
-    Counts are exact: a grouped count per address, compared with the total of eligible
-    attempts through a scalar subquery (one value, computed once).
+    Counts are exact: a grouped count per address, null included, whose sum is the total of
+    eligible attempts. Both uses of the counts share one scan and shuffle.
     """
     once = detect.eligible_attempts(attempts).select("seq", "ip").distinct()
-    total = once.select(F.count(F.lit(1))).scalar()
-    per_ip = once.filter(F.col("ip").isNotNull()).groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
-    return per_ip.filter(F.col("n") >= total * F.lit(min_share)).select(
+    per_ip = once.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    total = per_ip.select(F.sum("n")).scalar()
+    return per_ip.filter(F.col("ip").isNotNull() & (F.col("n") >= total * F.lit(min_share))).select(
         "ip", F.col("n").cast("double").alias("est_attempts")
     )
 

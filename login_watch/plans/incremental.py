@@ -8,11 +8,12 @@ The store holds one row per learned pair and batch:
 2. finds the first record of each key in the new slice (eligible attempts and
    registrations, arrival order);
 3. drops keys already stored (an anti join on the exact key text);
-4. alerts on the keys whose first record is an attempt, and appends every new key to
-   the store under ``batch_id = N``, overwriting that batch's partition only.
+4. alerts on the keys whose first record is an attempt, and stores every new key under
+   ``batch_id = N`` in the store's current version, replacing that batch only.
 
-Compaction and upsert rewrite the whole store as a new committed version (see
-``plans.versioned``), so a failed rewrite leaves the previous table intact.
+A backfill, compaction and upsert write the whole store as a new committed version (see
+``plans.versioned``), so a failed rewrite leaves the previous table intact. Every version
+has the same layout, one folder per batch, so all of these can follow each other.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 from login_watch.functions.keys import KIND_ATTEMPT
 from login_watch.operators import detect
 from login_watch.plans import versioned
-from login_watch.sources import tables
+from login_watch.session import run_folder
+from login_watch.sources import batches, tables
 
 STORE_COLUMNS = ["login_key", "user_id", "ip", "learned_seq", "learned_ts", "batch_id"]
 
@@ -47,8 +49,7 @@ def new_pairs_of_slice(
     """First record of each slice key that the store does not hold, in store layout,
     plus ``kind_rank`` to tell alerts from registrations."""
     firsts = detect.first_records(attempts, registrations)
-    stored_keys = store.select("login_key").distinct()
-    fresh = firsts.join(stored_keys, "login_key", "left_anti")
+    fresh = firsts.join(store.select("login_key"), "login_key", "left_anti")
     bid = batch_id if isinstance(batch_id, F.Column) else F.lit(batch_id)
     return fresh.select(
         "login_key",
@@ -71,10 +72,29 @@ def detect_unknown_ips_incremental(
     pairs to store."""
     earlier = stored_before(store, batch_id)
     fresh = new_pairs_of_slice(attempts, registrations, earlier, batch_id if batch_id is not None else -1)
+    return _alerts_and_pairs(fresh)
+
+
+def _alerts_and_pairs(fresh: DataFrame) -> IncrementalResult:
     alerts = fresh.filter(F.col("kind_rank") == KIND_ATTEMPT).select(*detect.ALERT_COLUMNS)
     return IncrementalResult(alerts=alerts, new_pairs=fresh.select(*STORE_COLUMNS))
 
 
+def write_store(pairs: DataFrame, store_root: str) -> int:
+    """Write ``pairs`` as the new version of the pair store; returns the version.
+
+    Rows are gathered by batch before the write, with large batches split, so the number
+    of files follows the amount of data and not batches times tasks.
+    """
+    gathered = pairs.select(*STORE_COLUMNS).hint("rebalance", "batch_id")
+    return versioned.write_version(gathered, store_root, partition_by="batch_id")
+
+
+def read_store(spark: SparkSession, store_root: str) -> DataFrame:
+    """The pairs in the current version of the pair store."""
+    return versioned.read_current(spark, store_root, tables.SCHEMAS[tables.KNOWN_PAIRS]).select(*STORE_COLUMNS)
+
+
 def run_incremental_batch(
     spark: SparkSession,
     attempts: DataFrame,
@@ -84,19 +104,20 @@ def run_incremental_batch(
 ) -> DataFrame:
     """Process one slice: store its new pairs under ``batch_id`` and return its alerts.
 
-    Only this batch's partition of the store is overwritten. The slice is compared with
-    batches before ``batch_id`` alone, so the computation is the same before and after
-    the write and on every retry: a rerun of the same batch adds no alerts or rows.
+    A store that does not exist yet starts empty. Only this batch's folder of the store is
+    replaced. The slice is compared with batches before ``batch_id`` alone, so a rerun of
+    the same batch adds no alerts or rows. The new pairs are computed once and kept in a
+    work folder, from which the store and the alerts are taken.
     """
-    store = spark.read.schema(tables.SCHEMAS[tables.KNOWN_PAIRS]).parquet(store_path)
-    res = detect_unknown_ips_incremental(attempts, registrations, store, batch_id)
-    (
-        res.new_pairs.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(store_path)
-    )
-    return res.alerts
+    if versioned.current_version(spark, store_path) is None:
+        write_store(spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_PAIRS]), store_path)
+    store = stored_before(read_store(spark, store_path), batch_id)
+    fresh = new_pairs_of_slice(attempts, registrations, store, batch_id)
+    work = run_folder(spark, "new_pairs")
+    fresh.write.parquet(work)
+    found = _alerts_and_pairs(spark.read.schema(fresh.schema).parquet(work))
+    batches.write_batch(found.new_pairs.drop("batch_id"), versioned.current_path(spark, store_path), batch_id)
+    return found.alerts
 
 
 def compact_known_pairs(store: DataFrame) -> DataFrame:
@@ -134,21 +155,20 @@ def store_pairs_after_run(
         F.col("first_ts").alias("learned_ts"),
         F.lit(batch_id).cast("bigint").alias("batch_id"),
     )
-    return versioned.write_version(pairs, store_root)
+    return write_store(pairs, store_root)
 
 
 def compact_store(spark: SparkSession, store_root: str) -> int:
     """Replace the pair store with its compacted rows in one commit; returns the new
     version. A failed run leaves the previous version as the current one."""
-    return versioned.write_version(compact_known_pairs(versioned.read_current(spark, store_root)), store_root)
+    return write_store(compact_known_pairs(read_store(spark, store_root)), store_root)
 
 
 def upsert_store(
     spark: SparkSession, store_root: str, attempts: DataFrame, registrations: DataFrame
 ) -> int:
     """Merge a slice's new pairs into the pair store as one new committed version."""
-    merged = upsert_known_pairs(versioned.read_current(spark, store_root), attempts, registrations)
-    return versioned.write_version(merged, store_root)
+    return write_store(upsert_known_pairs(read_store(spark, store_root), attempts, registrations), store_root)
 
 
 def run_detect_unknown_ips_incremental(spark: SparkSession, root: str) -> DataFrame:

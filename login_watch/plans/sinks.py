@@ -1,9 +1,9 @@
 """The two outputs of detection: the alert feed and the write-back to the known-IP feed.
 
 Both outputs receive the same alerts, keyed by user id. Written as files, each output is
-a table partitioned by ``batch_id``; a batch overwrites only its own partition
-(dynamic partition overwrite), so retrying a batch replaces what an earlier attempt of
-it wrote instead of adding to it. Alerts are computed once per batch: the fan-out writes
+a table with one folder per ``batch_id``; a batch replaces only its own folder (see
+``sources.batches``), so retrying a batch replaces what an earlier attempt of it wrote,
+also when the retry finds no alerts. Alerts are computed once per batch: the fan-out writes
 the alert feed first and then derives the write-back from the rows just written, so the
 two sinks can never hold different alerts, and a failure between the writes is mended
 by retrying the batch.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from login_watch.functions.keys import key_bytes, key_hex, login_json
 from login_watch.operators import detect
-from login_watch.sources import tables
+from login_watch.sources import batches, tables
 
 ALERTS_TOPIC = "auth.login.unknown_ip"
 
@@ -65,24 +65,18 @@ def known_ip_feed_after(registrations: DataFrame, alerts: DataFrame) -> DataFram
     return regs.unionByName(back)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def write_alert_feed(alerts: DataFrame, path: str, batch_id: int) -> None:
-    """Write alert messages (key and value bytes, plus the alert's columns) for a batch."""
+    """Write alert messages (key and value bytes, plus the alert's columns) for a batch.
+
+    Alerts from a message capture also keep their ``partition``, without which ``seq``, there
+    an offset, does not name a message.
+    """
     msgs = alerts.select(
-        "seq", "ts", "user_id", "ip", "result",
+        "seq", "ts", "user_id", "ip", "result", *[c for c in alerts.columns if c == "partition"],
         key_bytes("user_id").alias("key"),
         F.encode(login_json(), "UTF-8").alias("value"),
     )
-    _write_batch(msgs, path, batch_id)
+    batches.write_batch(msgs, path, batch_id)
 
 
 def write_known_ip_feed(alerts: DataFrame, path: str, batch_id: int) -> None:
@@ -92,7 +86,7 @@ def write_known_ip_feed(alerts: DataFrame, path: str, batch_id: int) -> None:
         key_bytes("user_id").alias("key"),
         F.encode(login_json(), "UTF-8").alias("value"),
     )
-    _write_batch(back, path, batch_id)
+    batches.write_batch(back, path, batch_id)
 
 
 def fan_out(alerts: DataFrame, alerts_path: str, known_ips_path: str, batch_id: int) -> None:
@@ -100,13 +94,15 @@ def fan_out(alerts: DataFrame, alerts_path: str, known_ips_path: str, batch_id:
 
     The alert feed is written first; the write-back then reads the rows just written, so
     the alerts are never recomputed and both sinks hold the same rows. Rerunning the
-    same ``batch_id`` rewrites both partitions, which completes a batch whose first
+    same ``batch_id`` rewrites both folders, which completes a batch whose first
     attempt failed between the two writes.
     """
     spark = alerts.sparkSession
     write_alert_feed(alerts, alerts_path, batch_id)
-    written = spark.read.schema(ALERT_FEED_SCHEMA).parquet(alerts_path).filter(F.col("batch_id") == batch_id)
-    write_known_ip_feed(written.select("seq", "ts", "user_id", "ip", "result"), known_ips_path, batch_id)
+    written = spark.read.schema(alerts.select(*detect.ALERT_COLUMNS).schema).parquet(
+        batches.batch_folder(alerts_path, batch_id)
+    )
+    write_known_ip_feed(written, known_ips_path, batch_id)
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """A table replaced as a whole, one committed version at a time.
 
-Each write goes to a new ``version=<n>`` folder under the table root. Spark's file
-commit protocol makes a folder's data files visible only when the write job commits, so
-an interrupted write leaves no readable rows behind, and readers take the greatest
-version that has rows: replacing the table is a single commit, and a failed run leaves
-the previous version in place. Earlier versions stay on disk for audit and time travel.
-
-Version numbers are milliseconds since the epoch, so concurrent writers never share a
-folder. (On object stores, configure a committer whose job commit is atomic.)
+Each write goes to a new ``version=<n>`` folder under the table root. Spark marks a folder
+with ``_SUCCESS`` when its write has committed, and readers take the greatest marked
+version. Replacing the table is thus a single step, and a failed run leaves the previous
+version in place. Earlier versions stay on disk for audit and time travel.
+
+The mark needs ``mapreduce.fileoutputcommitter.marksuccessfuljobs``, which is on by default.
 """
 
 from __future__ import annotations
@@ -15,35 +13,40 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 VERSION = "version"
 
 
-def write_version(df: DataFrame, root: str) -> int:
-    """Write ``df`` as the next version of the table at ``root``; returns the version."""
-    version = time.time_ns() // 1_000_000
-    df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{VERSION}={version}")
-    return version
+def current_version(spark: SparkSession, root: str) -> int | None:
+    """The greatest committed version of the table at ``root``; None when it has none."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    marks = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{VERSION}=*/_SUCCESS")
+    found = marks.getFileSystem(conf).globStatus(marks) or []
+    return max((int(mark.getPath().getParent().getName().partition("=")[2]) for mark in found), default=None)
 
 
-def current_version(spark: SparkSession, root: str) -> int:
-    """The greatest committed version number of the table at ``root`` (one small
-    aggregate over the partition column)."""
-    return spark.read.parquet(root).select(F.max(VERSION)).first()[0]
+def write_version(df: DataFrame, root: str, partition_by: str | None = None) -> int:
+    """Write ``df`` as the next version of the table at ``root``; returns the version.
+
+    Versions are milliseconds since the epoch, and always above the current one.
+    """
+    version = max(time.time_ns() // 1_000_000, (current_version(df.sparkSession, root) or 0) + 1)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root.rstrip('/')}/{VERSION}={version}")
+    return version
 
 
 def current_path(spark: SparkSession, root: str) -> str:
     """Folder of the latest committed version of the table at ``root``."""
-    return f"{root.rstrip('/')}/{VERSION}={current_version(spark, root)}"
-
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return f"{root.rstrip('/')}/{VERSION}={version}"
 
-def read_current(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed version of the table at ``root``.
 
-    The version filter is a scalar subquery on the partition column, so only the
-    chosen version's files are scanned.
-    """
-    everything = spark.read.parquet(root)
-    latest = everything.select(F.max(VERSION)).scalar()
-    return everything.filter(F.col(VERSION) == latest).drop(VERSION)
+def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+    """The latest committed version of the table at ``root``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(current_path(spark, root))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from login_watch.functions.keys import KIND_ATTEMPT, key_hex, login_json
 from login_watch.operators import detect
 from login_watch.plans import sinks
-from login_watch.sources import tables, wire
+from login_watch.sources import batches, tables, wire
 
 WIRE_ORDER = ("ts", "kind_rank", "seq", "partition")
 
@@ -52,13 +52,18 @@ def detect_unknown_ips_from_wire(capture: DataFrame) -> tuple[DataFrame, DataFra
 def run_wire_job(
     capture: DataFrame, alerts_path: str, known_ips_path: str, quarantine_path: str, batch_id: int = 0
 ) -> None:
-    """Quarantine bad messages, then write alert records to both feeds."""
-    records, rejected = detect_unknown_ips_from_wire(capture)
-    wire.write_quarantine(rejected, quarantine_path)
-    alerts = records.select(
-        F.col("offset").alias("seq"), "ts", "user_id", "ip", "result", "partition"
-    )
-    sinks.fan_out(alerts, alerts_path, known_ips_path, batch_id)
+    """Quarantine bad messages, then write alert records to both feeds, all under ``batch_id``.
+
+    The decoded messages are kept while the job runs, so each is decoded once.
+    """
+    decoded = wire.decode_messages(capture).persist()
+    try:
+        passed, rejected = wire.split_decoded(decoded)
+        batches.write_batch(rejected, quarantine_path, batch_id)
+        alerts = wire_alerts(passed).withColumnRenamed("offset", "seq")
+        sinks.fan_out(alerts, alerts_path, known_ips_path, batch_id)
+    finally:
+        decoded.unpersist()
 
 
 def run_detect_unknown_ips_from_wire(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from login_watch.functions.decode import MALFORMED
 from login_watch.plans import sinks
 from login_watch.session import run_folder
-from login_watch.sources import tables, wire
+from login_watch.sources import batches, tables, wire
 from login_watch.streaming.detect_stream import await_caught_up
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "status", "user_id", "ip", "result"]
@@ -36,16 +36,6 @@ def decoded_capture_stream(capture: DataFrame) -> DataFrame:
     return wire.decode_messages(capture)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
-
-
 def start_decode(
     decoded: DataFrame, decoded_path: str, quarantine_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
@@ -56,9 +46,9 @@ def start_decode(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(batch.select(*DECODED_COLUMNS, "ts"), decoded_path, batch_id)
+            batches.write_batch(batch.select(*DECODED_COLUMNS, "ts"), decoded_path, batch_id)
             bad = batch.filter(F.col("status") == MALFORMED).select(*wire.MESSAGE_ID, "ts", "key", "value")
-            _write_batch(bad, quarantine_path, batch_id)
+            batches.write_batch(bad, quarantine_path, batch_id)
         finally:
             batch.unpersist()
 

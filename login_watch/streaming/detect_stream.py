@@ -17,23 +17,15 @@ micro-batch id, so a retried batch rewrites the same partitions. Stopping the qu
 restarting it from its checkpoint at any batch boundary neither repeats nor loses an
 alert. Micro-batches follow arrival order: a record in a later micro-batch comes after
 the records of earlier ones, and an earlier micro-batch always wins.
-
-``seeded_detection_stream`` serves a start from pairs learned elsewhere (a backfill): a
-stateful processor keeps a "known" flag per key and takes the learned pairs as its
-initial state before the first micro-batch. It runs a Python function per key and
-micro-batch, so it suits the hand-over from a backfill, where the stream starts from
-the present rather than replaying history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from login_watch.functions.keys import KIND_ATTEMPT
 from login_watch.operators import detect
@@ -41,9 +33,6 @@ from login_watch.plans import sinks
 from login_watch.session import run_folder
 from login_watch.sources import tables
 
-PROCESSOR_OUTPUT = "login_key string, seq bigint, ts timestamp, user_text string, ip string, result string"
-
-
 FIRST_RECORD = ["ts", "kind_rank", "seq", "record_key", "user_id", "ip", "result"]
 
 
@@ -78,90 +67,6 @@ def new_alerts(batch: DataFrame) -> DataFrame:
     return new_keys(batch).filter(F.col("kind_rank") == KIND_ATTEMPT).select(*detect.ALERT_COLUMNS)
 
 
-class FirstRecordProcessor(StatefulProcessor):
-    """Per pair key: emit the key's first record if it is an attempt, then remember the
-    key for good."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getValueState("known", "known boolean")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        if self.known.exists():
-            return
-        best = None
-        for chunk in rows:
-            if chunk.empty:
-                continue
-            ordered = chunk.sort_values(["ts", "kind_rank", "seq"], kind="mergesort")
-            head = ordered.iloc[0]
-            if best is None or (head["ts"], head["kind_rank"], head["seq"]) < (
-                best["ts"], best["kind_rank"], best["seq"]
-            ):
-                best = head
-        if best is None:
-            return
-        self.known.update((True,))
-        if int(best["kind_rank"]) == KIND_ATTEMPT:
-            yield pd.DataFrame(
-                {
-                    "login_key": [key[0]],
-                    "seq": [int(best["seq"])],
-                    "ts": [best["ts"]],
-                    "user_text": [best["user_text"]],
-                    "ip": [best["ip"]],
-                    "result": [best["result"]],
-                }
-            )
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.known.update((True,))
-
-    def close(self) -> None:
-        pass
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Stateful processors need the RocksDB state store; choose it for new queries of
-    this session when the session still uses the default provider."""
-    if "RocksDB" not in (spark.conf.get(PROVIDER_CONF, "") or ""):
-        spark.conf.set(PROVIDER_CONF, ROCKSDB_PROVIDER)
-
-
-def seeded_detection_stream(
-    attempts: DataFrame, registrations: DataFrame, initial_pairs: DataFrame | None = None
-) -> DataFrame:
-    """Streaming alerts (seq, ts, user_id, ip, result) from a stateful processor whose
-    state starts from ``initial_pairs``.
-
-    ``initial_pairs`` is a batch DataFrame with a ``login_key`` column: pairs already
-    known when the query starts for the first time. Run it in append mode. The session
-    is switched to the RocksDB state store if needed.
-    """
-    use_rocksdb_state(attempts.sparkSession)
-    recs = detect.detection_records(attempts, registrations).select(
-        "login_key", "ts", "kind_rank", "seq", F.col("user_id").cast("string").alias("user_text"),
-        "ip", "result",
-    )
-    grouped = recs.groupBy("login_key")
-    kwargs = {}
-    if initial_pairs is not None:
-        kwargs["initialState"] = initial_pairs.select("login_key").distinct().groupBy("login_key")
-    out = grouped.transformWithStateInPandas(
-        statefulProcessor=FirstRecordProcessor(),
-        outputStructType=PROCESSOR_OUTPUT,
-        outputMode="Append",
-        timeMode="None",
-        **kwargs,
-    )
-    return out.select(
-        "seq", "ts", F.col("user_text").cast("int").alias("user_id"), "ip", "result"
-    )
-
-
 def start_detection(
     stream: DataFrame,
     alerts_path: str,
@@ -174,23 +79,20 @@ def start_detection(
 ) -> StreamingQuery:
     """Start delivering alerts to both outputs, one fan-out per micro-batch.
 
-    ``stream`` is either ``first_records_stream`` (update mode; the alerts of each
-    micro-batch are its new attempt keys) or ``seeded_detection_stream`` (append mode;
-    its rows are alerts). ``fan_out(alerts, alerts_path, known_ips_path, batch_id)``
+    ``stream`` is a ``first_records_stream``; the alerts of each micro-batch are its new
+    attempt keys. ``fan_out(alerts, alerts_path, known_ips_path, batch_id)``
     delivers one micro-batch; it must be idempotent per ``batch_id``, since a failed
     micro-batch is delivered again after a restart.
     """
-    aggregated = "first_seen" in stream.columns
     spark = stream.sparkSession
     sinks.prepare(spark, alerts_path, sinks.ALERT_FEED_SCHEMA)
     sinks.prepare(spark, known_ips_path, sinks.KNOWN_IP_FEED_SCHEMA)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        alerts = new_alerts(batch) if aggregated else batch
-        fan_out(alerts, alerts_path, known_ips_path, batch_id)
+        fan_out(new_alerts(batch), alerts_path, known_ips_path, batch_id)
 
     writer = (
-        stream.writeStream.outputMode("update" if aggregated else "append")
+        stream.writeStream.outputMode("update")
         .foreachBatch(deliver)
         .option("checkpointLocation", checkpoint)
     )

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from login_watch.functions.keys import utc_hour_start
 from login_watch.plans import sinks
 from login_watch.session import run_folder
-from login_watch.sources import tables
+from login_watch.sources import batches, tables
 from login_watch.streaming.detect_stream import await_caught_up, first_records_stream, new_alerts
 
 
@@ -38,14 +38,7 @@ def start_hourly_counts(
     sinks.prepare(first_records.sparkSession, counts_path, COUNTS_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        (
-            hourly_delta(new_alerts(batch))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(counts_path)
-        )
+        batches.write_batch(hourly_delta(new_alerts(batch)), counts_path, batch_id)
 
     writer = (
         first_records.writeStream.outputMode("update")

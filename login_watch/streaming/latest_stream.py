@@ -17,7 +17,7 @@ from login_watch.functions.keys import pair_key
 from login_watch.operators import detect
 from login_watch.plans import sinks
 from login_watch.session import run_folder
-from login_watch.sources import tables
+from login_watch.sources import batches, tables
 from login_watch.streaming.detect_stream import await_caught_up
 
 LATEST_COLUMNS = ["login_key", "seq", "ts", "record_key", "user_id", "ip", "result"]
@@ -45,13 +45,7 @@ def start_latest(
     sinks.prepare(latest.sparkSession, path, LATEST_SCHEMA)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        batches.write_batch(batch, path, batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     if available_now:

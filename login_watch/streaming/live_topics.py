@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from login_watch.functions.keys import key_bytes, login_json
+from login_watch.plans import sinks
 from login_watch.session import run_folder
-from login_watch.sources import tables, wire
+from login_watch.sources import batches, tables, wire
 from login_watch.streaming.detect_stream import await_caught_up, first_records_stream_of, new_alerts
 
 ALERTS_TOPIC = "auth.login.unknown_ip"
@@ -47,8 +48,11 @@ def read_topics(
 
 def first_records_from_capture(capture: DataFrame) -> DataFrame:
     """Streaming first record per pair key from raw messages of both feeds (update
-    mode); ``seq`` is the message offset."""
-    passed, _ = wire.split_malformed(capture)
+    mode); ``seq`` is the message offset.
+
+    Copies of a message need no removal, since they do not change the first record of a key.
+    """
+    passed, _ = wire.split_decoded(wire.with_key_check(wire.decoded_rows(capture)))
     recs = wire.detection_records_from_wire(passed).drop("partition")
     return first_records_stream_of(recs)
 
@@ -74,13 +78,7 @@ def kafka_writer(bootstrap_servers: str) -> Callable[[DataFrame, str, int], None
 
 def folder_writer(root: str) -> Callable[[DataFrame, str, int], None]:
     def write(msgs: DataFrame, topic: str, batch_id: int) -> None:
-        (
-            msgs.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{root.rstrip('/')}/{topic}")
-        )
+        batches.write_batch(msgs, f"{root.rstrip('/')}/{topic}", batch_id)
 
     return write
 
@@ -129,10 +127,11 @@ def start_live_detection(
 def run_detect_unknown_ips_live_topics(spark: SparkSession, root: str) -> DataFrame:
     """The job over a stored capture with folder topics; returns the alert topic."""
     out = run_folder(spark, "live_topics")
+    sinks.prepare(spark, f"{out}/topics/{ALERTS_TOPIC}", "key binary, value binary, batch_id bigint")
     firsts = first_records_from_capture(tables.read_table_stream(spark, root, tables.LOGIN_WIRE))
     q = start_topic_delivery(firsts, folder_writer(f"{out}/topics"), f"{out}/checkpoint", available_now=True)
     await_caught_up(q)
-    sent = spark.read.parquet(f"{out}/topics/{ALERTS_TOPIC}")
+    sent = spark.read.schema("key binary, value binary").parquet(f"{out}/topics/{ALERTS_TOPIC}")
     return sent.select(
         F.upper(F.hex("key")).alias("key_hex"), F.col("value").cast("string").alias("value")
     )

@@ -1,8 +1,9 @@
 """Hand over from a batch backfill to continuous detection at a cutoff.
 
 Records before the cutoff are processed as a batch: the pairs they teach are stored as a
-table. The stream then starts with its state seeded from that table, reads only records
-at or after the cutoff and delivers its alerts to both outputs. Because arrival order
+table. The stream reads that table as registrations, which all arrive in its first
+micro-batch, and only those records that are at or after the cutoff. It delivers its
+alerts to both outputs. Because arrival order
 starts with ``ts``, every record before the cutoff precedes every record after it, so
 the backfill's alerts plus the stream's alerts equal a single backfill over everything.
 """
@@ -14,12 +15,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from login_watch.functions.keys import KIND_REGISTRATION
 from login_watch.operators import detect
 from login_watch.session import run_folder
 from login_watch.sources import tables
 from login_watch.streaming.detect_stream import (
     await_caught_up,
-    seeded_detection_stream,
+    first_records_stream_of,
     read_alerts,
     start_detection,
 )
@@ -45,14 +47,25 @@ def start_from_cutoff(
     checkpoint: str,
     available_now: bool = False,
 ):
-    """Start detection on records at or after ``cutoff`` with state seeded from the
-    stored pairs. The seed is applied once, when the checkpoint is new."""
+    """Start detection on records at or after ``cutoff``, with the stored pairs known.
+
+    The checkpoint remembers which files were read, so a restart does not read the pairs again.
+    """
     since = F.col("ts") >= F.lit(cutoff)
-    seed = spark.read.parquet(pairs_path).select("login_key")
-    alerts = seeded_detection_stream(
-        attempts_stream.filter(since), registrations_stream.filter(since), seed
+    pairs = spark.readStream.schema(spark.read.parquet(pairs_path).schema).parquet(pairs_path)
+    learned = pairs.select(
+        "login_key",
+        F.col("first_ts").alias("ts"),
+        F.lit(KIND_REGISTRATION).alias("kind_rank"),
+        F.col("first_seq").alias("seq"),
+        F.lit(None).cast("int").alias("record_key"),
+        "user_id",
+        "ip",
+        F.lit(None).cast("string").alias("result"),
     )
-    return start_detection(alerts, alerts_path, known_ips_path, checkpoint, available_now=available_now)
+    later = detect.detection_records(attempts_stream.filter(since), registrations_stream.filter(since))
+    firsts = first_records_stream_of(later.unionByName(learned))
+    return start_detection(firsts, alerts_path, known_ips_path, checkpoint, available_now=available_now)
 
 
 def run_resume_detection_from_backfill(

@@ -95,7 +95,6 @@ def test_incremental_in_two_batches_equals_backfill(spark, scratch, name):
     a, r = build(spark, log)
     cut = START + dt.timedelta(minutes=len(log) // 2)
     store = f"{scratch}/pairs"
-    spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_PAIRS]).write.partitionBy("batch_id").parquet(store)
     first = incremental.run_incremental_batch(
         spark, a.filter(a.ts < cut), r.filter(r.ts < cut), store, batch_id=0
     ).collect()
@@ -104,16 +103,15 @@ def test_incremental_in_two_batches_equals_backfill(spark, scratch, name):
     ).collect()
     assert sorted(x.seq for x in first + second) == want
     # A rerun of the same batch adds no alerts and no stored rows.
-    stored = spark.read.schema(tables.SCHEMAS[tables.KNOWN_PAIRS]).parquet(store).count()
+    stored = incremental.read_store(spark, store).count()
     again = incremental.run_incremental_batch(
         spark, a.filter(a.ts >= cut), r.filter(r.ts >= cut), store, batch_id=1
     ).collect()
     assert sorted(x.seq for x in again) == sorted(x.seq for x in second)
-    assert spark.read.schema(tables.SCHEMAS[tables.KNOWN_PAIRS]).parquet(store).count() == stored
+    assert incremental.read_store(spark, store).count() == stored
 
 
 def test_store_versions_compact_and_upsert(spark, scratch):
-    from login_watch.plans import versioned
     from tests.conftest import sf_dir
 
     root = sf_dir("sf0.001")
@@ -122,16 +120,46 @@ def test_store_versions_compact_and_upsert(spark, scratch):
     cut = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)
     v0 = incremental.store_pairs_after_run(a.filter(a.ts < cut), r.filter(r.ts < cut), store)
     # A stored copy of every row, as a retried batch leaves behind.
-    doubled = versioned.read_current(spark, store)
-    v1 = versioned.write_version(doubled.unionByName(doubled), store)
-    assert v1 > v0 and versioned.read_current(spark, store).count() == 2 * doubled.count()
+    doubled = incremental.read_store(spark, store)
+    v1 = incremental.write_store(doubled.unionByName(doubled), store)
+    assert v1 > v0 and incremental.read_store(spark, store).count() == 2 * doubled.count()
     incremental.compact_store(spark, store)
-    assert versioned.read_current(spark, store).count() == doubled.count()
+    assert incremental.read_store(spark, store).count() == doubled.count()
     incremental.upsert_store(spark, store, a.filter(a.ts >= cut), r.filter(r.ts >= cut))
-    after = versioned.read_current(spark, store)
+    after = incremental.read_store(spark, store)
     everything = detect.known_pairs_after_run(a, r)
     assert after.select("login_key").distinct().count() == after.count() == everything.count()
     assert after.agg({"batch_id": "max"}).first()[0] == 1
     # Rerunning the upsert with the result as the store adds nothing.
     incremental.upsert_store(spark, store, a.filter(a.ts >= cut), r.filter(r.ts >= cut))
-    assert versioned.read_current(spark, store).count() == after.count()
+    assert incremental.read_store(spark, store).count() == after.count()
+
+
+def test_backfill_incremental_runs_and_rewrites_share_one_store(spark, scratch):
+    from tests.conftest import assert_same_rows, sf_dir
+
+    root = sf_dir("odd")
+    a, r = tables.attempts(spark, root), tables.registrations(spark, root)
+    store = f"{scratch}/store"
+    edges = [dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=d) for d in (20, 40, 60)]
+
+    def part(df, n):
+        low = df.ts >= edges[n - 1] if n else df.ts.isNotNull()
+        return df.filter(low & (df.ts < edges[n])) if n < len(edges) else df.filter(low)
+
+    alerts = detect.detect_unknown_ips(part(a, 0), part(r, 0)).collect()
+    incremental.store_pairs_after_run(part(a, 0), part(r, 0), store)
+    alerts += incremental.run_incremental_batch(spark, part(a, 1), part(r, 1), store, 1).collect()
+    incremental.compact_store(spark, store)
+    found = incremental.detect_unknown_ips_incremental(part(a, 2), part(r, 2), incremental.read_store(spark, store))
+    alerts += found.alerts.collect()
+    incremental.upsert_store(spark, store, part(a, 2), part(r, 2))
+    # An unfinished write: newer rows without the mark of a committed version.
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{store}/version=99999999999999"
+    )
+    alerts += incremental.run_incremental_batch(spark, part(a, 3), part(r, 3), store, 3).collect()
+    assert_same_rows(alerts, detect.detect_unknown_ips(a, r).collect())
+    stored = incremental.read_store(spark, store)
+    assert stored.count() == stored.select("login_key").distinct().count()
+    assert stored.count() == detect.known_pairs_after_run(a, r).count()

@@ -133,7 +133,6 @@ def test_incremental_batches_equal_backfill(spark, log, cuts):
 
     a, r = frames(spark, log)
     store = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/pairs"
-    spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_PAIRS]).write.partitionBy("batch_id").parquet(store)
     edges = [START + dt.timedelta(minutes=c) for c in sorted(set(cuts))]
     bounds = [None, *edges, None]
     got = []
@@ -261,3 +260,16 @@ def test_failed_then_new_ip_equals_brute_force(spark, rows):
         if n:
             want[i] = n
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(record, min_size=1, max_size=30))
+def test_lookups_of_a_hot_key_keep_every_attempt_once(spark, log):
+    from login_watch.operators import lookup
+
+    a, r = frames(spark, log * 3)
+    flagged = lookup.flag_known(a, r).collect()
+    known = {x.login_key for x in lookup.registered_keys(r).collect()}
+    eligible = [i for i, (kind, _, _, result, _) in enumerate(log * 3) if kind == "A" and result != "FAILURE"]
+    assert sorted(x.seq for x in flagged) == eligible
+    assert all(x.is_known == (x.login_key in known) for x in flagged)

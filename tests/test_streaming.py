@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from login_watch.operators import detect, lookup
 from login_watch.plans import sinks
 from login_watch.sources import tables
-from login_watch.streaming import decode_stream, detect_stream, hourly_counts, latest_stream, resume
+from login_watch.streaming import decode_stream, detect_stream, hourly_counts, latest_stream, live_topics, resume
 from login_watch.sources import wire
 from tests.conftest import assert_same_rows, sf_dir
 
@@ -213,3 +213,12 @@ def test_stream_without_alerts_leaves_empty_readable_sinks(spark, scratch):
     detect_stream.await_caught_up(q, 600)
     assert detect_stream.read_alerts(spark, f"{scratch}/alerts").count() == 0
     assert sinks.read_sink(spark, f"{scratch}/known").count() == 0
+
+
+def test_live_topics_send_the_alerts_of_the_wire_job(spark):
+    from login_watch.plans import wire_job
+
+    root = sf_dir("odd")
+    sent = live_topics.run_detect_unknown_ips_live_topics(spark, root).collect()
+    want = wire_job.run_detect_unknown_ips_from_wire(spark, root).select("key_hex", F.col("payload").alias("value"))
+    assert_same_rows(sent, want.collect())
