@@ -1,7 +1,8 @@
 """Quality rules for documents, with a verdict per host.
 
-Each document is measured on its own and fails the base rules when it is very short or mostly
-repeats itself. A host whose documents fail too often is rejected as a whole. Failure rates of
+Each document is measured on its own. It fails the base rules when it is very short or mostly
+repeats itself, and the further rules when it is full of symbols, has words of unusual length or
+consists of repeated lines. A host whose documents fail too often is rejected as a whole. Failure rates of
 small hosts say little, so every rate is shrunk towards the corpus by a beta prior that is
 fitted to the rates of all hosts.
 """
@@ -19,11 +20,16 @@ from login_watch.llm.common import saved, table
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+MAX_SYMBOL_PERCENT = 10  # of the number of words
+MIN_WORD_LENGTH, MAX_WORD_LENGTH = 2, 10  # on average
+MAX_DUP_LINE_PERCENT = 50
 MAX_HOST_FAILURE = 0.5
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SYMBOL = re.compile(r"[#*$%&|<>]")
-STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+# letters of scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, Kana, Han
+UNSPACED = re.compile(r"[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_unspaced long"
 
 
 def repeated_words(words: list[str], window: int = REPEAT_WINDOW) -> int:
@@ -46,7 +52,7 @@ def repeated_words(words: list[str], window: int = REPEAT_WINDOW) -> int:
     return int((np.cumsum(change) > 0).sum())
 
 
-def text_stats(text: str | None) -> tuple[int, int, int, int, int]:
+def text_stats(text: str | None) -> tuple[int, int, int, int, int, int, int]:
     """The measures named in ``STATS`` for a whole text; all zero for null."""
     text = text or ""
     words = WORD.findall(text)
@@ -57,22 +63,31 @@ def text_stats(text: str | None) -> tuple[int, int, int, int, int]:
         len(SYMBOL.findall(text)),
         len(lines) - len(set(lines)),
         repeated_words(words),
+        len(lines),
+        0 if text.isascii() else len(UNSPACED.findall(text)),
     )
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """``docs`` as a struct ``doc``, its ``source``, its ``stats`` and ``base_failed``."""
+    """``docs`` as a struct ``doc``, its ``source``, its ``stats``, ``base_failed`` and ``failed`` (by any rule)."""
     stats = F.udf(text_stats, STATS, useArrow=True)
-    failed = (F.col("stats.n_words") < MIN_WORDS) | (
-        100 * F.col("stats.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("stats.n_words")
+    n_words, word_chars = F.col("stats.n_words"), F.col("stats.word_chars")
+    base_failed = (n_words < MIN_WORDS) | (100 * F.col("stats.n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
+    # word length says nothing about text that is written without spaces
+    spaced = 10 * F.col("stats.n_unspaced") <= word_chars
+    failed = (
+        F.col("base_failed")
+        | (100 * F.col("stats.n_symbols") > MAX_SYMBOL_PERCENT * n_words)
+        | (spaced & ~word_chars.between(MIN_WORD_LENGTH * n_words, MAX_WORD_LENGTH * n_words))
+        | (100 * F.col("stats.n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("stats.n_lines"))
     )
     return docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["source"], stats(docs["text"]).alias("stats")
-    ).withColumn("base_failed", failed)
+    ).withColumn("base_failed", base_failed).withColumn("failed", failed)
 
 
 def host_verdicts(results: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
-    """(source, n_docs, failure_rate, host_failed) from ``results`` (source, base_failed).
+    """(source, n_docs, failure_rate, host_failed) from ``results`` (source, failed).
 
     The prior Beta(a, b) takes its mean from all documents and its strength from the spread of
     the hosts' rates. Documents without a source belong to no host.
@@ -80,7 +95,7 @@ def host_verdicts(results: DataFrame, max_failure: float = MAX_HOST_FAILURE) ->
     hosts = (
         results.where("source is not null")
         .groupBy("source")
-        .agg(F.count("*").alias("n_docs"), F.count_if("base_failed").alias("n_failed"))
+        .agg(F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed"))
     )
     totals = hosts.agg(
         (F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
@@ -107,21 +122,21 @@ def judge(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
     columns are ignored.
     """
     measured = saved(
-        _measured(docs.select("doc_id", "text", "source")).select("doc.doc_id", "source", "stats.*", "base_failed"),
+        _measured(docs.select("doc_id", "text", "source")).select("doc.doc_id", "source", "stats.*", "base_failed", "failed"),
         "measured",
     )
-    kept = ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False))
+    kept = ~F.col("failed") & ~F.coalesce("host_failed", F.lit(False))
     return measured.join(host_verdicts(measured, max_failure), "source", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept")
     )
 
 
 def keep_good(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
-    """The rows of ``docs`` that pass the base rules and whose host is not rejected."""
+    """The rows of ``docs`` that pass all rules and whose host is not rejected."""
     measured = _measured(docs)
-    results = saved(measured.select("source", "base_failed"), "measured")
+    results = saved(measured.select("source", "failed"), "measured")
     bad = host_verdicts(results, max_failure).where("host_failed").select("source")
-    return measured.where("not base_failed").join(bad, "source", "left_anti").select("doc.*")
+    return measured.where("not failed").join(bad, "source", "left_anti").select("doc.*")
 
 
 def run_host_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -84,6 +84,24 @@ def test_host_rules(spark, docs, none):
     assert {r["source"] for r in kept.collect()} == {"good"} and kept.count() == 90
 
 
+def test_symbols_word_lengths_and_repeated_lines_count_as_failures(spark):
+    words = BASE.split()[:60]
+    junk = [
+        " ".join(w + "$$$" for w in words),
+        " ".join("abcdefghijklmnopqrst"[i % 20] + "0123"[i // 20] * 12 for i in range(60)),
+        " ".join(chr(0x100 + i) for i in range(60)),
+        "\n".join(f"{w}\nmenu\nhome\nmenu" for w in words[:30]),
+    ]
+    chinese = " ".join(chr(0x4E00 + i) * 15 for i in range(60))
+    rows = [(i, text, "mixed", 0, "") for i, text in enumerate([*junk, chinese, *[BASE] * 10])]
+    rows += [(i, BASE if i % 10 == 0 else junk[0], "junk", 0, "") for i in range(100, 200)]
+    table = spark.createDataFrame(rows, DOCS)
+    got = {r["doc_id"]: r for r in host_rules.judge(table).collect()}
+    assert not any(got[i]["base_failed"] for i in (0, 1, 2, 3, 4, 100, 101))
+    assert {i for i, r in got.items() if r["kept"]} == set(range(4, 15))
+    assert {r["doc_id"] for r in host_rules.keep_good(table).collect()} == set(range(4, 15))
+
+
 def test_quality_model_on_held_out_documents(spark, none):
     rng = random.Random(3)
     rows, labels = [], []
