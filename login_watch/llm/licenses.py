@@ -1,30 +1,92 @@
-"""Licence notices found in documents by patience alignment with template texts.
+"""Licence texts and notices found in documents by patience alignment with templates.
 
 Words that occur once in both text and template are anchors. The longest run of anchors in the
 same order in both is kept, and the gaps between them are aligned in the same way. The share of
 template words that align is the coverage.
+
+Templates are whole licence texts (``license_texts``), the standard headers of source files and
+short notices. Callers can pass their own.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
 from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from login_watch.llm.common import table
 
-# short notices by which works name their licence
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-}
+
+class Template(NamedTuple):
+    """A text that stands for a licence. The words in ``names`` must align, whatever the coverage."""
+
+    license: str
+    text: str
+    names: str = ""
+
+
+WHOLE_TEXTS = (
+    "AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-2.0".split()
+)
+NOTICES = [
+    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2.0"),
+    Template(
+        "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the "
+        "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache 2.0",
+    ),
+    Template("MIT", "Released under the MIT License", "MIT"),
+    Template("ISC", "Released under the ISC License", "ISC"),
+    Template("BSD-2-Clause", "Released under the BSD 2-Clause License", "BSD 2-Clause"),
+    Template("BSD-3-Clause", "Released under the BSD 3-Clause License", "BSD 3-Clause"),
+    Template("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    Template("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0", "Mozilla 2.0"),
+    Template(
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Mozilla 2.0",
+    ),
+]
+for _license, _kind, _version in [
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]:
+    _title = f"GNU {_kind} Public License"
+    NOTICES += [
+        Template(_license, f"This work is licensed under the {_title}, version {_version}", f"{_kind} Public {_version}"),
+        Template(_license, f"Licensed under the {_title}, version {_version}", f"{_kind} Public {_version}"),
+        Template(_license, f"Licensed under the {_title} v{_version}", f"{_kind} Public v{_version}"),
+        Template(
+            _license,
+            f"you can redistribute it and/or modify it under the terms of the {_title} as published by the Free Software "
+            f"Foundation, either version {_version} of the License, or (at your option) any later version",
+            f"{_kind} Public {_version}",
+        ),
+    ]
+    NOTICES += [Template(_license, f"SPDX-License-Identifier: {_license}-{x}", f"{_license}-{x}") for x in ("only", "or-later")]
+for _license, _short, _long in [
+    ("CC-BY-4.0", "BY", "Attribution"),
+    ("CC-BY-SA-4.0", "BY-SA", "Attribution-ShareAlike"),
+    ("CC-BY-NC-4.0", "BY-NC", "Attribution-NonCommercial"),
+]:
+    NOTICES += [
+        Template(_license, f"Licensed under CC {_short} 4.0", f"CC {_short} 4.0"),
+        Template(_license, f"licensed under a Creative Commons {_long} 4.0 International License", f"{_long} 4.0"),
+    ]
+NOTICES += [Template(name, f"SPDX-License-Identifier: {name}", f"SPDX-License-Identifier {name}") for name in WHOLE_TEXTS]
+TEMPLATES = NOTICES + [Template(name, pkgutil.get_data("login_watch.llm", f"license_texts/{name}.txt").decode()) for name in WHOLE_TEXTS]
 MIN_COVERAGE = 0.9
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
@@ -65,45 +127,76 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
-def find_licenses(text: str | None, templates: dict[str, str] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
-    """(licence, coverage, start, end) of every notice in a whole text, in character places.
+def prepared(templates: Iterable[Template], min_coverage: float) -> list[tuple[str, list[str], set[str], set[str], int]]:
+    """Licence, words, required words, distinct words and number of words that may be missing, per template."""
+    out = []
+    for name, text, names in templates:
+        words = WORD.findall(text.lower())
+        spare = len(words) - int(-(-min_coverage * len(words) // 1))
+        out.append((name, words, set(WORD.findall(names.lower())), set(words), spare))
+    return out
 
-    A template is aligned around each occurrence of its rarest word in the text, within a window
-    of twice its length. Null and empty texts hold none.
-    """
-    spans = [(m.group().lower(), m.start(), m.end()) for m in WORD.finditer(text or "")]
-    words = [w for w, *_ in spans]
+
+def search(text: str | None, templates: list[tuple[str, list[str], set[str], set[str], int]]) -> list[tuple[str, float, int, int]]:
+    """``find_licenses`` for ``prepared`` templates."""
+    words = [w.lower() for w in WORD.findall(text or "")]
+    present = set(words)
+    likely = [t for t in templates if t[2] <= present and len(t[3] & present) >= len(t[3]) - t[4]]
+    if not likely:
+        return []
     places: dict[str, list[int]] = {}
-    wanted = {name: WORD.findall(template.lower()) for name, template in templates.items()}
-    vocabulary = {w for template in wanted.values() for w in template}
     for i, word in enumerate(words):
-        if word in vocabulary:
-            places.setdefault(word, []).append(i)
+        places.setdefault(word, []).append(i)
     found = []
-    for name, template in wanted.items():
-        # enough words must align, so one of the few rarest is among them
-        spare = len(template) - int(-(-min_coverage * len(template) // 1))
-        rare = sorted(set(template), key=lambda w: len(places.get(w, ())))[: spare + 1]
-        done = -1
+    for name, template, names, vocabulary, spare in likely:
+        size = len(template)
+        # a match holds all required words, and one of any spare + 1 words
+        rare = sorted(names or vocabulary, key=lambda w: (len(places.get(w, ())), w))[: 1 if names else spare + 1]
+        counts = Counter(template)
+        step = size // 8  # one window serves all places up to so many words on
+        done = tried = -1
         for i in sorted({i for w in rare for i in places.get(w, ())}):
-            if i <= done:
+            if i <= max(done, tried):
+                continue
+            low = max(done + 1, i - size)
+            window = words[low : i + size + step + 1]
+            enough = (counts & Counter(window)).total() >= size - spare
+            pairs = align(window, template) if enough else []
+            if len(pairs) < size - spare or not names <= {template[j] for _, j in pairs}:
+                tried = i + step
                 continue
-            low = max(done + 1, i - len(template))
-            pairs = align(words[low : i + len(template) + 1], template)
-            if len(pairs) >= min_coverage * len(template):
-                first, done = low + pairs[0][0], low + pairs[-1][0]
-                found.append((name, len(pairs) / len(template), spans[first][1], spans[done][2]))
-    return sorted(found, key=lambda f: (f[2], f[0]))
+            done = low + pairs[-1][0]
+            naming = {low + i for i, j in pairs if not names or template[j] in names}
+            found.append((len(pairs), len(pairs) / size, name, {low + i for i, _ in pairs}, naming))
+    # a notice inside a longer one, which takes the words that name it, is part of that one
+    whole: list[tuple[str, float, int, int]] = []
+    taken: set[int] = set()
+    for _, coverage, name, aligned, naming in sorted(found, key=lambda f: (-f[0], -f[1], f[2])):
+        if 2 * len(naming & taken) <= len(naming):
+            whole.append((name, coverage, min(aligned), max(aligned)))
+            taken |= aligned
+    spans = [m.span() for m in WORD.finditer(text)] if whole else []
+    return sorted(((name, coverage, spans[a][0], spans[b][1]) for name, coverage, a, b in whole), key=lambda f: (f[2], f[0]))
+
+
+def find_licenses(text: str | None, templates: Iterable[Template] = TEMPLATES, min_coverage: float = MIN_COVERAGE) -> list[tuple[str, float, int, int]]:
+    """(licence, coverage, start, end) of every licence text or notice in a whole text, in character places.
+
+    A template is aligned around the occurrences of its rarest words in the text. Null and empty
+    texts hold none.
+    """
+    return search(text, prepared(templates, min_coverage))
 
 
-def scan_licenses(docs: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """(doc_id, license, coverage, start, end) for each notice in ``docs`` (doc_id, text).
+def scan_licenses(docs: DataFrame, min_coverage: float = MIN_COVERAGE, templates: Iterable[Template] = TEMPLATES) -> DataFrame:
+    """(doc_id, license, coverage, start, end) for each licence text or notice in ``docs`` (doc_id, text).
 
     Documents without a notice give no row, repeated rows give theirs each, and other columns are
     ignored.
     """
+    wanted = prepared(templates, min_coverage)
     scan = F.udf(
-        lambda text: find_licenses(text, min_coverage=min_coverage),
+        lambda text: search(text, wanted),
         "array<struct<license:string,coverage:double,start:long,end:long>>",
         useArrow=True,
     )

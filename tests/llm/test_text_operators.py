@@ -203,6 +203,30 @@ def test_licenses():
     assert licenses.align("a b c d".split(), "b x d".split()) == [(1, 0), (3, 2)]
 
 
+@pytest.mark.parametrize("name", licenses.WHOLE_TEXTS)
+def test_whole_licence_texts(name):
+    (text,) = (t.text for t in licenses.TEMPLATES if t.license == name and len(t.text) > 600)
+    found = licenses.find_licenses(f"Some words.\nCopyright (c) 2020 Someone\n\n{text}\nMore words of the document.")
+    assert [f[:2] for f in found] == [(name, 1.0)]
+
+
+def test_licence_headers_and_own_templates(spark):
+    texts = {
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "AGPL-3.0": "Licensed under the GNU Affero General Public License v3",
+        "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "ISC": "// SPDX-License-Identifier: ISC",
+    }
+    for name, text in texts.items():
+        assert [f[0] for f in licenses.find_licenses(text)] == [name]
+    docs = spark.createDataFrame([(1, "Free for all readers of the Gazette."), (2, texts["ISC"])], "doc_id long, text string")
+    own = [licenses.Template("Gazette", "free for all readers of the gazette", "gazette")]
+    assert [r[:3] for r in licenses.scan_licenses(docs, templates=own).collect()] == [(1, "Gazette", 1.0)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "u", "same"), (5, "u", "same"), (2, "v", None), (3, None, ""), (4, "w", "ä\r\n\r\n" * 9), (None, "w", "z")]
     pages = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
