@@ -128,11 +128,14 @@ def align(text: list[str], template: list[str]) -> list[tuple[int, int]]:
 
 
 def prepared(templates: Iterable[Template], min_coverage: float) -> list[tuple[str, list[str], set[str], set[str], int]]:
-    """Licence, words, required words, distinct words and number of words that may be missing, per template."""
+    """Licence, words, required words, distinct words and number of words that may be missing, per template.
+
+    Below full coverage, one word may be missing from any template that names its licence.
+    """
     out = []
     for name, text, names in templates:
         words = WORD.findall(text.lower())
-        spare = len(words) - int(-(-min_coverage * len(words) // 1))
+        spare = max(len(words) - int(-(-min_coverage * len(words) // 1)), int(min_coverage < 1 and bool(names)))
         out.append((name, words, set(WORD.findall(names.lower())), set(words), spare))
     return out
 

@@ -227,6 +227,21 @@ def test_licence_headers_and_own_templates(spark):
     assert [r[:3] for r in licenses.scan_licenses(docs, templates=own).collect()] == [(1, "Gazette", 1.0)]
 
 
+def test_short_notices_may_lack_a_word_but_not_the_name():
+    variants = {
+        "Licensed under the Apache License 2.0": ("Apache-2.0", 6 / 7),
+        "Released under MIT License": ("MIT", 4 / 5),
+        "It is available under the MIT license.": ("MIT", 4 / 5),
+        "Licensed under the CC BY 4.0": ("CC-BY-4.0", 1.0),
+        "Published under CC BY-NC 4.0": ("CC-BY-NC-4.0", 4 / 5),
+    }
+    for text, (name, coverage) in variants.items():
+        assert [f[:2] for f in licenses.find_licenses(text)] == [(name, coverage)], text
+    for text in ["Released under the Press License", "Licensed under the Apache License, Version 1.1", "Licensed under CC BY 3.0"]:
+        assert licenses.find_licenses(text) == []
+    assert licenses.find_licenses("Released under MIT License", min_coverage=1) == []
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "u", "same"), (5, "u", "same"), (2, "v", None), (3, None, ""), (4, "w", "ä\r\n\r\n" * 9), (None, "w", "z")]
     pages = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
