@@ -34,6 +34,8 @@ BLOCK_TAGS = set(
 )
 # elements whose content is never shown as text
 HIDDEN_TAGS = set("head title script style template noscript textarea iframe svg object".split())
+# elements that can stand in a head; any other one, and any text, ends it
+HEAD_TAGS = set("html head base basefont bgsound link meta title noscript noframes style script template".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # containers of text that is not the article, as a tag path names them
 OTHER_PARTS = (
@@ -68,7 +70,13 @@ class _Blocks(HTMLParser):
         self.hidden -= sum(tag in HIDDEN_TAGS for tag, _ in self.path[at:])
         del self.path[at:]
 
+    def end_head(self) -> None:
+        if self.path and self.path[-1][0] == "head":
+            self.close_to(len(self.path) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in BLOCK_TAGS:
             self.end_block()
             open_tags = [t for t, _ in self.path]
@@ -99,6 +107,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
 

@@ -266,6 +266,14 @@ def test_zip64_directory(tmp_path, monkeypatch):
         assert file.read_at(size, start) == b"second" * 9
 
 
+def test_a_head_ends_where_the_content_begins():
+    head = "<html><head><meta charset=utf-8><title>t</title><noscript><img src=x><p>No scripts</p></noscript><style>p {}</style>\n"
+    for start in ("", "</head>", "<body>", "</head><body>"):
+        assert [text for _, text in html_text.blocks(f"{head}{start}<article><p>One<p>Two</article>")] == ["One", "Two"]
+        assert [text for _, text in html_text.blocks(f"{head}{start}<a href=x>Link</a> and text")] == ["Link and text"]
+        assert [text for _, text in html_text.blocks(f"{head}{start}Bare <b>text</b>")] == ["Bare text"]
+
+
 def test_html_extraction(spark):
     def page(i):
         body = "".join(f"<p>Sentence {i} {k} of the\n story &amp; more.</p>" for k in range(4))
