@@ -156,21 +156,27 @@ def search(text: str | None, templates: list[tuple[str, list[str], set[str], set
         # a match holds all required words, and one of any spare + 1 words
         rare = sorted(names or vocabulary, key=lambda w: (len(places.get(w, ())), w))[: 1 if names else spare + 1]
         counts = Counter(template)
-        step = size // 8  # one window serves all places up to so many words on
+        step = size // 8 if size > 200 else 0  # one window serves all places up to so many words on
         done = tried = -1
         for i in sorted({i for w in rare for i in places.get(w, ())}):
             if i <= max(done, tried):
                 continue
-            low = max(done + 1, i - size)
-            window = words[low : i + size + step + 1]
-            enough = (counts & Counter(window)).total() >= size - spare
-            pairs = align(window, template) if enough else []
-            if len(pairs) < size - spare or not names <= {template[j] for _, j in pairs}:
-                tried = i + step
-                continue
-            done = low + pairs[-1][0]
-            naming = {low + i for i, j in pairs if not names or template[j] in names}
-            found.append((len(pairs), len(pairs) / size, name, {low + i for i, _ in pairs}, naming))
+            stretches, tried = [(done + 1, max(done + 1, i - size), i + size + step + 1)], i + step
+            while stretches:
+                free, low, high = stretches.pop()
+                window = words[low:high]
+                enough = (counts & Counter(window)).total() >= size - spare
+                pairs = align(window, template) if enough else []
+                if len(pairs) < size - spare or not names <= {template[j] for _, j in pairs}:
+                    continue
+                first, last = low + pairs[0][0], low + pairs[-1][0]
+                naming = {low + k for k, j in pairs if not names or template[j] in names}
+                found.append((len(pairs), len(pairs) / size, name, {low + k for k, _ in pairs}, naming))
+                done, tried = max(done, last), -1
+                # another copy may lie before this one, or between it and the place in question
+                stretches.append((free, max(free, first - 2 * size), first))
+                if last < i:
+                    stretches.append((last + 1, last + 1, high))
     # a notice inside a longer one, which takes the words that name it, is part of that one
     whole: list[tuple[str, float, int, int]] = []
     taken: set[int] = set()

@@ -242,6 +242,13 @@ def test_short_notices_may_lack_a_word_but_not_the_name():
     assert licenses.find_licenses("Released under MIT License", min_coverage=1) == []
 
 
+def test_repeated_notices_are_all_found():
+    for t in licenses.TEMPLATES:
+        for n in (2, 3):
+            found = licenses.find_licenses("\n".join(["Some words.", *[t.text] * n, "More."]))
+            assert [f[:2] for f in found] == [(t.license, 1.0)] * n, t.text
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(1, "u", "same"), (5, "u", "same"), (2, "v", None), (3, None, ""), (4, "w", "ä\r\n\r\n" * 9), (None, "w", "z")]
     pages = warc.with_revisits(spark.createDataFrame(rows, "page_id long, url string, html string"))
