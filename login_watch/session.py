@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins and partition
 # counts from runtime sizes and splits skewed join partitions; timestamps are UTC.
@@ -39,11 +39,13 @@ def build_session(app_name: str = "login_watch", master: str | None = None, **co
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for the library's own work folders.
 
-    The session's checkpoint folder (``spark.checkpoint.dir``) when set; otherwise a
-    folder under the session's warehouse, which is shared storage wherever tables are.
+    The session's checkpoint folder (``spark.checkpoint.dir``). A local session may leave
+    it unset and then works under its warehouse; a cluster must name a shared folder.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_login_watch_work"
     return root.rstrip("/")
 
@@ -51,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/login_watch/{name}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back.
+
+    Later steps then read the stored rows, also after an executor is lost, instead of
+    computing them again.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
