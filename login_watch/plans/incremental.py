@@ -9,11 +9,12 @@ The store holds one row per learned pair and batch:
    registrations, arrival order);
 3. drops keys already stored (an anti join on the exact key text);
 4. alerts on the keys whose first record is an attempt, and stores every new key under
-   ``batch_id = N`` in the store's current version, replacing that batch only.
+   ``batch_id = N``, in place of what an earlier try of that batch stored.
 
-A backfill, compaction and upsert write the whole store as a new committed version (see
-``plans.versioned``), so a failed rewrite leaves the previous table intact. Every version
-has the same layout, one folder per batch, so all of these can follow each other.
+A backfill, compaction and upsert write the whole store as a new version, and a run writes
+one batch (see ``plans.versioned``). Each becomes current in one step, so a failed write is
+never read and leaves the earlier rows intact. All of them can follow each other. An upsert
+takes the next batch id by itself and marks its rows (``upserted``); a run refuses that id.
 """
 
 from __future__ import annotations
@@ -26,10 +27,10 @@ from pyspark.sql import functions as F
 from login_watch.functions.keys import KIND_ATTEMPT
 from login_watch.operators import detect
 from login_watch.plans import versioned
-from login_watch.session import run_folder
-from login_watch.sources import batches, tables
+from login_watch.sources import tables
 
 STORE_COLUMNS = ["login_key", "user_id", "ip", "learned_seq", "learned_ts", "batch_id"]
+STORE_SCHEMA = tables.SCHEMAS[tables.KNOWN_PAIRS] + ", upserted boolean"
 
 
 @dataclass(frozen=True)
@@ -86,13 +87,19 @@ def write_store(pairs: DataFrame, store_root: str) -> int:
     Rows are gathered by batch before the write, with large batches split, so the number
     of files follows the amount of data and not batches times tasks.
     """
-    gathered = pairs.select(*STORE_COLUMNS).hint("rebalance", "batch_id")
+    upserted = F.col("upserted") if "upserted" in pairs.columns else F.lit(False).alias("upserted")
+    gathered = pairs.select(*STORE_COLUMNS, upserted).hint("rebalance", "batch_id")
     return versioned.write_version(gathered, store_root, partition_by="batch_id")
 
 
+def stored_rows(spark: SparkSession, store_root: str) -> DataFrame:
+    """The current rows of the pair store, with the mark ``upserted``."""
+    return versioned.read_batches(spark, store_root, STORE_SCHEMA)
+
+
 def read_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """The pairs in the current version of the pair store."""
-    return versioned.read_current(spark, store_root, tables.SCHEMAS[tables.KNOWN_PAIRS]).select(*STORE_COLUMNS)
+    """The pairs that the pair store holds now."""
+    return stored_rows(spark, store_root).select(*STORE_COLUMNS)
 
 
 def run_incremental_batch(
@@ -104,30 +111,40 @@ def run_incremental_batch(
 ) -> DataFrame:
     """Process one slice: store its new pairs under ``batch_id`` and return its alerts.
 
-    A store that does not exist yet starts empty. Only this batch's folder of the store is
-    replaced. The slice is compared with batches before ``batch_id`` alone, so a rerun of
-    the same batch adds no alerts or rows. The new pairs are computed once and kept in a
-    work folder, from which the store and the alerts are taken.
+    A store that does not exist yet starts empty. The slice is compared with batches before
+    ``batch_id`` alone, so a rerun of the same batch adds no alerts or rows. The new pairs are
+    computed once; the alerts are read from the stored batch. Raises ValueError when an upsert
+    has taken the batch id, since the run would replace its pairs.
     """
     if versioned.current_version(spark, store_path) is None:
-        write_store(spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_PAIRS]), store_path)
-    store = stored_before(read_store(spark, store_path), batch_id)
-    fresh = new_pairs_of_slice(attempts, registrations, store, batch_id)
-    work = run_folder(spark, "new_pairs")
-    fresh.write.parquet(work)
-    found = _alerts_and_pairs(spark.read.schema(fresh.schema).parquet(work))
-    batches.write_batch(found.new_pairs.drop("batch_id"), versioned.current_path(spark, store_path), batch_id)
-    return found.alerts
+        write_store(spark.createDataFrame([], STORE_SCHEMA), store_path)
+    rows = stored_rows(spark, store_path)
+    if not rows.filter((F.col("batch_id") == batch_id) & F.col("upserted")).isEmpty():
+        greatest = rows.agg(F.max("batch_id")).first()[0]
+        raise ValueError(f"an upsert has taken batch id {batch_id}; the next free one is {greatest + 1}")
+    fresh = new_pairs_of_slice(attempts, registrations, stored_before(rows, batch_id), batch_id)
+    path = versioned.replace_batch(fresh.drop("batch_id"), store_path, batch_id)
+    return _alerts_and_pairs(spark.read.schema(fresh.schema).parquet(path)).alerts
 
 
-def compact_known_pairs(store: DataFrame) -> DataFrame:
-    """One row per stored key: the row of the smallest batch, then smallest seq.
+def first_stored_rows(store: DataFrame) -> DataFrame:
+    """One row per stored key, all columns kept: that of the smallest batch, then smallest seq.
 
-    The first row per key by (batch_id, learned_seq), with a partial group limit before
-    the exchange.
+    A partial group limit runs before the exchange.
     """
-    first = detect.first_row_per_key(store, "login_key", [F.col("batch_id"), F.col("learned_seq")])
-    return first.select(*STORE_COLUMNS)
+    return detect.first_row_per_key(store, "login_key", [F.col("batch_id"), F.col("learned_seq")])
+
+
+def compact_known_pairs(store: DataFrame) -> DataFrame:
+    """One row per stored key: the row of the smallest batch, then smallest seq."""
+    return first_stored_rows(store).select(*STORE_COLUMNS)
+
+
+def _with_new_pairs(store: DataFrame, attempts: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The compacted rows of ``store`` and, marked as upserted, the new keys of a slice."""
+    next_batch = store.select(F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).scalar()
+    fresh = new_pairs_of_slice(attempts, registrations, store, next_batch)
+    return first_stored_rows(store).unionByName(fresh.select(*STORE_COLUMNS, F.lit(True).alias("upserted")))
 
 
 def upsert_known_pairs(store: DataFrame, attempts: DataFrame, registrations: DataFrame) -> DataFrame:
@@ -136,10 +153,8 @@ def upsert_known_pairs(store: DataFrame, attempts: DataFrame, registrations: Dat
     The next batch id is one more than the greatest stored one (a scalar subquery).
     Rerunning with the result as the store adds nothing.
     """
-    compacted = compact_known_pairs(store)
-    next_batch = store.select(F.coalesce(F.max("batch_id"), F.lit(-1)) + 1).scalar()
-    fresh = new_pairs_of_slice(attempts, registrations, store, next_batch).select(*STORE_COLUMNS)
-    return compacted.unionByName(fresh)
+    rows = store.select(*STORE_COLUMNS, F.lit(False).alias("upserted"))
+    return _with_new_pairs(rows, attempts, registrations).select(*STORE_COLUMNS)
 
 
 def store_pairs_after_run(
@@ -161,14 +176,14 @@ def store_pairs_after_run(
 def compact_store(spark: SparkSession, store_root: str) -> int:
     """Replace the pair store with its compacted rows in one commit; returns the new
     version. A failed run leaves the previous version as the current one."""
-    return write_store(compact_known_pairs(read_store(spark, store_root)), store_root)
+    return write_store(first_stored_rows(stored_rows(spark, store_root)), store_root)
 
 
 def upsert_store(
     spark: SparkSession, store_root: str, attempts: DataFrame, registrations: DataFrame
 ) -> int:
     """Merge a slice's new pairs into the pair store as one new committed version."""
-    return write_store(upsert_known_pairs(read_store(spark, store_root), attempts, registrations), store_root)
+    return write_store(_with_new_pairs(stored_rows(spark, store_root), attempts, registrations), store_root)
 
 
 def run_detect_unknown_ips_incremental(spark: SparkSession, root: str) -> DataFrame:
