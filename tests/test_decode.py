@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from login_watch.functions.decode import decode_login_value
+from login_watch.functions.decode import decode_ip_list_value, decode_login_value
 from login_watch.functions.keys import int_from_key, key_hex, login_json, pair_key
 from login_watch.plans import wire_job
 from login_watch.sources import tables, wire
@@ -65,6 +65,15 @@ CASES = [
     (b'{"user_id":7,', BAD, None),
     (b'{"user_id":7} trailing', BAD, None),
     (b'{"a":1},{"b":2}', BAD, None),
+    (b'{"user_id":1,"user_id":2,"x":[1]}', OK, (2, None, None)),
+    (b'{"a":{"b":1,"b":2},"ip":"q]"}', OK, (None, "q]", None)),
+    (b'{"user_id":1,"x":[1]} {"user_id":2}', BAD, None),
+    ('{"ip":"a\uffffb"}'.encode(), OK, (None, "a\uffffb", None)),
+    ('{ip:\uffff,"x":[]}'.encode(), OK, (None, "\uffff", None)),
+    (b'{"user_id":"7d"}', BAD, None),
+    (b'{"user_id":"0x7"}', BAD, None),
+    (b'{"user_id":"NaN"}', BAD, None),
+    (b'{"user_id":".7e1"}', OK, (7, None, None)),
 ]
 
 
@@ -77,6 +86,17 @@ def test_decode_cases(spark):
         assert (d.user_id, d.ip, d.result) == (fields or (None, None, None)), value
 
 
+def test_list_documents_may_repeat_other_fields(spark):
+    texts = {
+        '{"ips":["a"],"x":1,"x":2}': (OK, ["a"]),
+        '{"ips":["a"],"ips":["b"]}': (OK, ["b"]),
+        '{"ips":["a\uffff]"]}': (OK, ["a\uffff]"]),
+        '{"ips":["a"]}]': (BAD, None),
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", decode_ip_list_value("t").alias("d"))
+    assert {r.t: (r.d.status, r.d.ips) for r in df.collect()} == texts
+
+
 def test_keys_and_json(spark):
     rows = [(0, "a", "SUCCESS"), (1, None, None), (-2, 'q"', "FAILURE"), (2147483647, " x", None),
             (-2147483648, "Ä", None), (None, None, None)]
