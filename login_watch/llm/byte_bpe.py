@@ -29,6 +29,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
 THREADS = 2
+# white space of this length is encoded apart, as the pattern's engine can't look past much more
+LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
 
 
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
@@ -69,10 +71,22 @@ def pieces(text: str, pool: ThreadPoolExecutor, chunk: int = CHUNK, overlap: int
     return [text[a:b] for a, b in zip([0, *stitches], [*stitches, len(text)])]
 
 
+def encode_piece(text: str, encoding: tiktoken.Encoding) -> np.ndarray:
+    """The token ids of a text; names of special tokens inside it are plain text."""
+    done, ids = 0, []
+    for space in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+        # Its last character belongs to what follows; the others are one pre-token.
+        end = space.end() - (space.end() < len(text))
+        ids.append(encoding.encode_to_numpy(text[done : space.start()], disallowed_special=()))
+        ids.append(np.array(encoding._encode_single_piece(text[space.start() : end]), np.uint32))
+        done = end
+    ids.append(encoding.encode_to_numpy(text[done:], disallowed_special=()))
+    return np.concatenate(ids).astype("<u4", copy=False) if done else ids[0].astype("<u4", copy=False)
+
+
 def encode(text: str | None, encoding: tiktoken.Encoding, pool: ThreadPoolExecutor, chunk: int = CHUNK, overlap: int = OVERLAP) -> np.ndarray:
     """The token ids of a whole text; none for null."""
-    ids = pool.map(encoding.encode_ordinary, pieces(text or "", pool, chunk, overlap))
-    return np.concatenate([np.array(part, "<u4") for part in ids])
+    return np.concatenate(list(pool.map(lambda part: encode_piece(part, encoding), pieces(text or "", pool, chunk, overlap))))
 
 
 def decode(ids: np.ndarray, encoding: tiktoken.Encoding) -> bytes:

@@ -21,11 +21,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from login_watch.llm.byte_bpe import encode_piece, load_encoding
 from login_watch.llm.common import saved, table
 
 CAPACITY = 2048
 SEPARATOR = 0
-TEXTS_AT_ONCE = 64
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
 
 
@@ -106,40 +106,34 @@ class Plan:
         return (runs[:, 0] << 48) + runs[:, 1], runs[:, 1], runs[:, 2], runs[:, 3]
 
 
-def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def tokenised_pieces(docs: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of all documents, numbered per length within each task (``task``, ``nth``)."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
+        encoding = load_encoding(rank_file)
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("task", pa.int32()), ("nth", pa.int64())])
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part, rows = batch.slice(at, TEXTS_AT_ONCE), []
-                texts = [text or "" for text in part.column(1).to_pylist()]
-                encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-                for doc_id, tokens in zip(part.column(0).to_pylist(), encoded):
-                    ids = np.array([*tokens.ids, SEPARATOR], "<u4")
-                    for i, (start, length) in enumerate(cut(len(ids), capacity)):
-                        crc = zlib.crc32(ids[start : start + length].tobytes())
-                        rows.append((doc_id, i, start, length, crc, task, seen[length]))
-                        seen[length] += 1
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = np.append(encode_piece(text.as_py() or "", encoding), np.array([SEPARATOR], "<u4"))
+                for i, (start, length) in enumerate(cut(len(ids), capacity)):
+                    crc = zlib.crc32(ids[start : start + length])
+                    rows.append((doc_id, i, start, length, crc, task, seen[length]))
+                    seen[length] += 1
+            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
+def pack(docs: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Place every piece of ``docs`` (doc_id, text) in a sequence.
 
     Null and empty texts are a separator alone. Repeated rows are packed each; other columns are
     ignored; an empty table gives no rows.
     """
-    pieces = saved(tokenised_pieces(docs, tokenizer_file, capacity), "pieces")
+    pieces = saved(tokenised_pieces(docs, rank_file, capacity), "pieces")
     counts = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("task", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -163,4 +157,4 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> Data
 
 def run_pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return pack(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack(table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

@@ -7,12 +7,15 @@ import hashlib
 import os
 import random
 import zipfile
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from login_watch.llm import byte_bpe, chat, host_rules, html_text, licenses, packing, quality_model, simhash, top_k, warc
+from tests.conftest import sf_dir
 
 DOCS = "doc_id long, text string, source string, code long, doc string"
 BASE = " ".join(f"word{i}" for i in range(400))
@@ -129,6 +132,25 @@ def test_long_texts_are_encoded_as_whole_ones():
             assert byte_bpe.decode(ids, encoding) == text.encode()
 
 
+def test_very_long_white_space_is_encoded():
+    encoding = byte_bpe.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for space in (" " * 100_001, "\n " * 60_000, "\u00a0" * 100_000):
+        for text in (space, f"a{space}b{space}", f"{space}1\n{space}'s end"):
+            assert byte_bpe.encode_piece(text, encoding).tolist() == encoding.encode_ordinary(text)
+    assert byte_bpe.decode(byte_bpe.encode_piece(" " * 3_000_000 + "x", encoding), encoding) == b" " * 3_000_000 + b"x"
+
+
+def test_encoded_documents(spark, docs, none):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoding, want = byte_bpe.load_encoding(file), []
+    for doc_id, text, *_ in ODD:
+        ids = encoding.encode_ordinary(text or "")
+        digests = [hashlib.sha256(b).hexdigest() for b in (np.array(ids, "<u4").tobytes(), (text or "").encode())]
+        want.append((doc_id, len(ids), *digests))
+    assert sorted(map(tuple, byte_bpe.encode_documents(docs, file).collect()), key=repr) == sorted(want, key=repr)
+    assert byte_bpe.encode_documents(none, file).count() == 0
+
+
 def test_packing_plan_places_all_pieces():
     rng = random.Random(5)
     for _ in range(150):
@@ -149,12 +171,37 @@ def test_packing_plan_places_all_pieces():
 
 
 def test_packing_documents(docs, none):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = os.environ["TOKENIZER_DIR"]
+    file = os.path.join(folder, "byte_bpe_50k.tiktoken")
     rows = packing.pack(docs, file).collect()
     assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
     assert [r["length"] for r in rows if r["doc_id"] in (4, 5)] == [1, 1]
     assert packing.pack(none, file).count() == 0
 
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    want = []
+    for doc_id, text, *_ in ODD:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        first = len(ids) % 2048 or min(len(ids), 2048)
+        starts = [0, *range(first, len(ids), 2048)]
+        for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
+            want.append((doc_id, piece, start, end - start, zlib.crc32(np.array(ids[start:end], "<u4").tobytes())))
+    assert sorted((tuple(r[:5]) for r in rows), key=repr) == sorted(want, key=repr)
+    filled = sum(r["length"] for r in rows)
+    assert len({r["sequence_id"] for r in rows}) == -(-filled // 2048)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rank_file_gives_the_ids_of_the_tokenizer(spark, scale):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    encoding = byte_bpe.load_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    texts = [r["text"] or "" for r in spark.read.parquet(f"{sf_dir(scale)}/documents.parquet").select("text").collect()]
+    texts += ["<|endoftext|>", *(f"a{chr(c)}b 1{chr(c)}2 .{chr(c)}. {chr(c)} " for c in range(0x3000))]
+    assert [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)] == encoding.encode_ordinary_batch(texts)
+
 
 def test_chat_folds_events_and_escapes_marks(spark):
     tricky = r"a <|end|> <\|turn|> <\\|x <"
