@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -26,6 +28,7 @@ SAMPLE_PAGES = 200
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 512, 64, 16
 N_INPUTS = PATH_BUCKETS + WORD_BUCKETS + 4
 STEPS, BATCH, TRAIN_BLOCKS = 240, 16, 48
+BLOCKS_AT_ONCE = 4096
 
 # elements that begin and end a block of text
 BLOCK_TAGS = set(
@@ -50,49 +53,77 @@ ARTICLE_PARTS = (
 OTHER_WORDS = {w for part in OTHER_PARTS for w in part.split()} - {"div", "section", "ul", "ol"}
 
 
+@lru_cache(1 << 16)
+def path_bits(words: str) -> int:
+    """A tag path as a set of hashed words, one bit each."""
+    bits = 0
+    for word in words.split():
+        bits |= 1 << zlib.crc32(word.encode()) % PATH_BUCKETS
+    return bits
+
+
+class Element:
+    """An open element. ``path`` has the bits of its own words and of all elements around it."""
+
+    __slots__ = ("tag", "last_word", "path", "other", "block")
+
+    def __init__(self, tag: str, words: list[str], parent: Element | None, place: int):
+        self.tag, self.last_word = tag, words[-1]
+        self.path = path_bits(" ".join(words)) | (parent.path if parent else 0)
+        self.other = not OTHER_WORDS.isdisjoint(words) or bool(parent and parent.other)  # its text is not the article
+        self.block = place if tag in BLOCK_TAGS else parent.block if parent else -1  # place of the innermost block
+
+
 class _Blocks(HTMLParser):
-    """Collects (tag path, text) for each block of a page."""
+    """Collects (innermost element, text) for each block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.path: list[tuple[str, str]] = []
-        self.blocks: list[tuple[str, str]] = []
+        self.open: list[Element] = []
+        self.places: dict[str, list[int]] = defaultdict(list)  # of the open elements of each tag
+        self.blocks: list[tuple[Element | None, str]] = []
         self.parts: list[str] = []
         self.hidden = 0
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...``, which has no meaning in HTML, as browsers do."""
+        return self.parse_bogus_comment(i)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
         if text:
-            self.blocks.append((" ".join(words for _, words in self.path), text))
+            self.blocks.append((self.open[-1] if self.open else None, text))
 
     def close_to(self, at: int) -> None:
-        self.hidden -= sum(tag in HIDDEN_TAGS for tag, _ in self.path[at:])
-        del self.path[at:]
+        while len(self.open) > at:
+            tag = self.open.pop().tag
+            self.places[tag].pop()
+            self.hidden -= tag in HIDDEN_TAGS
 
     def end_head(self) -> None:
-        if self.path and self.path[-1][0] == "head":
-            self.close_to(len(self.path) - 1)
+        if self.open and self.open[-1].tag == "head":
+            self.close_to(len(self.open) - 1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_TAGS:
             self.end_head()
         if tag in BLOCK_TAGS:
             self.end_block()
-            open_tags = [t for t, _ in self.path]
-            if tag == "body" and "head" in open_tags:
-                self.close_to(open_tags.index("head"))
+            if tag == "body" and self.places["head"]:
+                self.close_to(self.places["head"][0])
             for closed in ("p", tag if tag in ("li", "td", "th", "tr", "dt", "dd", "option") else "p"):
                 # such an element ends where the next begins, unless a container lies between
-                inner = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i] in BLOCK_TAGS), -1)
-                if inner >= 0 and open_tags[inner] == closed:
+                inner = self.open[-1].block if self.open else -1
+                if inner >= 0 and self.open[inner].tag == closed:
                     self.close_to(inner)
-                    open_tags = open_tags[:inner]
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID_TAGS:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            self.path.append((tag, " ".join([tag, *re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())])))
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()) if named else []
+            self.places[tag].append(len(self.open))
+            self.open.append(Element(tag, [tag, *words], self.open[-1] if self.open else None, len(self.open)))
             self.hidden += tag in HIDDEN_TAGS
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,10 +132,8 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        for i in range(len(self.path) - 1, -1, -1):
-            if self.path[i][0] == tag:
-                self.close_to(i)
-                break
+        if self.places[tag]:
+            self.close_to(self.places[tag][-1])
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -113,8 +142,8 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
 
 
-def blocks(html: str | None) -> list[tuple[str, str]]:
-    """(tag path, text) of the blocks of a whole page, in page order; none for null."""
+def blocks(html: str | None) -> list[tuple[Element | None, str]]:
+    """(innermost element, text) of the blocks of a whole page, in page order; none for null."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
@@ -122,15 +151,15 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
     return parser.blocks
 
 
-def describe(page: list[tuple[str, str]]) -> np.ndarray:
-    """One row of inputs per block."""
+def describe(page: list[tuple[int, str]]) -> np.ndarray:
+    """One row of inputs per block (bits of its tag path, text)."""
     x = np.zeros((len(page), N_INPUTS), np.float32)
-    for row, (path, text) in zip(x, page):
-        for word in path.split():
-            row[zlib.crc32(word.encode()) % PATH_BUCKETS] = 1
-        words = text.split()
-        for word in words:
-            row[PATH_BUCKETS + zlib.crc32(word.lower().encode()) % WORD_BUCKETS] += 1 / len(words)
+    paths = np.frombuffer(b"".join(path.to_bytes(PATH_BUCKETS // 8, "little") for path, _ in page), np.uint8)
+    x[:, :PATH_BUCKETS] = np.unpackbits(paths.reshape(len(page), -1), axis=1, bitorder="little")
+    for row, (_, text) in zip(x, page):
+        words = text.lower().split()
+        hashed = [zlib.crc32(word.encode()) % WORD_BUCKETS for word in words]
+        row[PATH_BUCKETS:-4] = np.bincount(hashed, minlength=WORD_BUCKETS) / len(words)
         row[-4:] = min(len(words), 100) / 100, text[-1] in ".!?", text[:1] == "©", 1
     return x
 
@@ -139,8 +168,8 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _forward(z: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list]:
-    """Hidden states for gate inputs z (steps, pages, 4 * HIDDEN), and what the way back needs."""
+def _forward(z: np.ndarray, u: np.ndarray, training: bool = True) -> tuple[np.ndarray, list]:
+    """Hidden states for gate inputs z (steps, pages, 4 * HIDDEN), and what the way back needs in training."""
     h = c = np.zeros((z.shape[1], HIDDEN), np.float32)
     states, kept = np.empty((*z.shape[:2], HIDDEN), np.float32), []
     for t in range(len(z)):
@@ -150,7 +179,8 @@ def _forward(z: np.ndarray, u: np.ndarray) -> tuple[np.ndarray, list]:
         before, c = (h, c), f * c + i * g
         h = o * np.tanh(c)
         states[t] = h
-        kept.append((i, f, o, g, c, *before))
+        if training:
+            kept.append((i, f, o, g, c, *before))
     return states, kept
 
 
@@ -168,24 +198,25 @@ def _backward(grad: np.ndarray, kept: list, u: np.ndarray) -> tuple[np.ndarray,
     return dz, du
 
 
-def varied(page: list[tuple[str, str]], rng: np.random.Generator) -> list[tuple[str, str, int]]:
+def varied(page: list[tuple[Element | None, str]], rng: np.random.Generator) -> list[tuple[int, str, int]]:
     """A page for training: its blocks with labels, and other names for the containers."""
     main = str(rng.choice(ARTICLE_PARTS))
-    names: dict[str, str] = {}
+    names: dict[int, str] = {}
     out = []
-    for path, text in page:
-        words = path.split()
-        if OTHER_WORDS & set(words):
+    for element, text in page:
+        path = element.path if element else 0
+        if element and element.other:
             part = names.setdefault(path, str(rng.choice(OTHER_PARTS)))
             inner = str(rng.choice(["", "p", "div", "ul li a", "a", "span", "p p", "label", "h3"]))
-            out.append((path if rng.random() < 0.4 else f"html body {part} {inner}", text, 0))
+            out.append((path if rng.random() < 0.4 else path_bits(f"html body {part} {inner}"), text, 0))
         else:
-            tail = "".join(words[-1:]) if rng.random() < 0.6 else str(rng.choice(["p", "h1", "h2", "h3", "li", "td", "pre", "blockquote p", "b", "figcaption"]))
-            out.append((path if rng.random() < 0.4 else f"html body {main} {tail}", text, 1))
+            own = element.last_word if element else ""
+            tail = own if rng.random() < 0.6 else str(rng.choice(["p", "h1", "h2", "h3", "li", "td", "pre", "blockquote p", "b", "figcaption"]))
+            out.append((path if rng.random() < 0.4 else path_bits(f"html body {main} {tail}"), text, 1))
     # a part with article-like sentences, such as a reader's comment, anywhere on the page
     texts = [text for *_, text in page]
     for _ in range(int(rng.integers(0, 4))):
-        part = f"html body {main if rng.random() < 0.4 else ''} {rng.choice(OTHER_PARTS)} p"
+        part = path_bits(f"html body {main if rng.random() < 0.4 else ''} {rng.choice(OTHER_PARTS)} p")
         out.insert(int(rng.integers(0, len(out) + 1)), (part, texts[int(rng.integers(len(texts)))], 0))
     return out
 
@@ -235,8 +266,13 @@ def extract(html: str | None, p: dict[str, np.ndarray]) -> str:
     page = blocks(html)
     if not page:
         return ""
-    x = describe(page)[:, None]
-    h0, h1 = _forward(x @ p["w0"], p["u0"])[0], _forward((x @ p["w1"])[::-1], p["u1"])[0][::-1]
+    # The inputs of a very long page are made in parts; only the gates of all its blocks are kept.
+    gates = []
+    for at in range(0, len(page), BLOCKS_AT_ONCE):
+        x = describe([(element.path if element else 0, text) for element, text in page[at : at + BLOCKS_AT_ONCE]])[:, None]
+        gates.append((x @ p["w0"], x @ p["w1"]))
+    z0, z1 = (np.concatenate(z) for z in zip(*gates))
+    h0, h1 = _forward(z0, p["u0"], False)[0], _forward(z1[::-1], p["u1"], False)[0][::-1]
     chosen = (np.concatenate([h0, h1], 2) @ p["v"][:-1] + p["v"][-1])[:, 0, 0] > 0
     return "\n\n".join(text for (_, text), keep in zip(page, chosen) if keep)
 

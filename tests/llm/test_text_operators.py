@@ -6,6 +6,7 @@ All texts, pages and chat turns here are made up for the tests.
 import hashlib
 import os
 import random
+import time
 import zipfile
 import zlib
 from concurrent.futures import ThreadPoolExecutor
@@ -328,6 +329,23 @@ def test_a_head_ends_where_the_content_begins():
         assert [text for _, text in html_text.blocks(f"{head}{start}Bare <b>text</b>")] == ["Bare text"]
 
 
+def test_any_markup_is_read():
+    assert [text for _, text in html_text.blocks("<p>a<![foo[ b ]]><p>c<![ >d<![endif]-->e")] == ["a", "cde"]
+    rng = random.Random(9)
+    tokens = ["<", ">", "<!", "<![", "[", "]]>", "<!--", "-->", "<p", "</p>", "<div>", "</", "<head>", "<body>", "<b>", "&amp", "&#x", " ", "a", "=", '"', "'", "/", "?", "CDATA["]
+    for _ in range(20_000):
+        html_text.blocks("".join(rng.choices(tokens, k=12)))
+
+
+def test_deep_pages_are_read_in_time(spark):
+    model = html_text.train(["<article><p>One.</p></article><nav>Two</nav>"] * 2)
+    started = time.monotonic()
+    for page in ("<div>text " * 50_000, "<b>" * 50_000 + "<p>text</i>" * 50_000):
+        assert len(html_text.blocks(page)) == 50_000
+        html_text.extract(page, model)
+    assert time.monotonic() - started < 60
+
+
 def test_html_extraction(spark):
     def page(i):
         body = "".join(f"<p>Sentence {i} {k} of the\n story &amp; more.</p>" for k in range(4))
