@@ -1,23 +1,10 @@
-"""Reading tables and cutting lineage, shared by the text operators."""
+"""Reading tables, shared by the text operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from login_watch.session import run_folder
-
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in shared storage and read it back.
-
-    Later steps then read the stored rows, also after an executor is lost, instead of
-    computing them again.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,8 +21,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from login_watch.llm.common import saved, table
-from login_watch.session import run_folder
+from login_watch.llm.common import table
+from login_watch.session import run_folder, saved
 
 DATA, INDEX = "archive/data.warc", "indexes/index.cdx"
 PACKAGE_BYTES = 256 << 20
