@@ -27,6 +27,7 @@ from login_watch.llm.common import table
 from login_watch.session import saved
 
 SPACE = "▁"
+TEXTS_AT_ONCE = 256  # links take several times the memory of their texts
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
 
 
@@ -102,19 +103,17 @@ def align(docs: DataFrame, rank_file: str, model_file: str) -> DataFrame:
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(rank_file, model_file)
         names = ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"]
-        for batch in batches:
+        for part in (batch.slice(at, TEXTS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, TEXTS_AT_ONCE)):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
                 a, b = aligner.encode(text.as_py())
                 last_a, last_b = aligner.groups(a, b)
                 digest = hashlib.sha256(aligner.write(a, b, last_a, last_b)).hexdigest() if len(a) else ""
                 rows.append((doc_id, len(a), len(b), len(last_a), digest, (a[last_a] << 32) + b[last_b]))
-            if rows:
-                *columns, links = zip(*rows)
-                offsets = np.cumsum([0, *map(len, links)]).astype(np.int32)
-                arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.string()])]
-                arrays.append(pa.ListArray.from_arrays(offsets, np.concatenate(links)))
-                yield pa.RecordBatch.from_arrays(arrays, names)
+            *columns, links = zip(*rows)
+            offsets = np.cumsum([0, *map(len, links)]).astype(np.int32)
+            arrays = [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.string()])]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.ListArray.from_arrays(offsets, np.concatenate(links))], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(aligned, ALIGNED)
 
