@@ -1,9 +1,12 @@
 """Exact top-k search by inner product, reading sorted lists without random access.
 
 Vectors are packed into blocks. A block has one sorted list per dimension. For a query, all lists
-are read from their best end; the part read so far and the last value of each list bound every
-vector's score from below and above. Reading stops when few vectors can still reach the k best
-scores known, and those are scored in full. Only a stated set of queries meets all blocks.
+are read from their best end. A vector's score is then at most the sum of its values read so far and,
+for the other dimensions, the last value read there. Reading stops when few vectors can still reach the
+k best scores known, and only those are scored in full. Only a stated set of queries meets all blocks.
+
+Lists are read to the same depth for all queries of a block, so the bounds of all vectors are one
+matrix product over values that are clipped at that depth.
 """
 
 from __future__ import annotations
@@ -22,38 +25,39 @@ BLOCK_ROWS = 4096
 QUERY_ROWS = 256
 K = 10
 HELD_QUERY_BLOCKS = 1000
+SAMPLE_ROWS = 512
+DEPTHS = (0.5, 0.75, 0.9)  # parts of the lists after which candidates are counted
+CELLS = 64
 
 
 class SortedLists:
-    """One list per dimension over the vectors of a block, best value first for positive weights."""
+    """One list per dimension over the vectors of a block, greatest value first."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(-vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors.T, self.order, 1).astype(np.float64)
-        self.place = np.argsort(self.order, axis=1).T.copy()
-
-    def best(self, query: np.ndarray, k: int, known: int | None) -> np.ndarray:
-        """Positions of all vectors that can be among the k best; ``known`` is a score that k
-        vectors of other blocks reach."""
-        n = len(self.ids)
-        if n <= 8 * k:
-            return np.arange(n)
-        down = query >= 0
-        floor = query * np.where(down, self.values[:, -1], self.values[:, 0])
-        read, summed = 0, np.zeros(n)
-        for depth in (n // 8, n // 4, n // 2):
-            for rows, span in ((down, slice(read, depth)), (~down, slice(n - depth, n - read))):
-                found = (query[rows, None] * self.values[rows, span]).ravel()
-                summed += np.bincount(self.order[rows, span].ravel(), found, n)
-            read = depth
-            last = query * np.where(down, self.values[:, depth - 1], self.values[:, n - depth])
-            unseen = np.where(down, self.place >= depth, self.place < n - depth).astype(np.float64)
-            upper, lower = summed + unseen @ last, summed + unseen @ floor
-            least = np.partition(lower, n - k)[n - k]
-            can = np.flatnonzero(upper >= (least if known is None else max(least, known)))
-            if len(can) <= n // 16:
-                return can
+        self.values = vectors.astype(np.float64)
+        self.lists = -np.sort(-self.values, axis=0)
+
+    def candidates(self, query_ids: np.ndarray, queries: np.ndarray, k: int, known: np.ndarray) -> np.ndarray:
+        """Whether each vector (row) can be among the k best of each query (column).
+
+        ``known`` has a score per query that k vectors of other blocks reach. The block's first vectors,
+        scored in full, may raise it. A query's own vector is no candidate.
+        """
+        n, weights = len(self.ids), queries.T.astype(np.float64)
+        others = self.ids[:, None] != query_ids
+        # what rounding may take from a sum of large products
+        slack = 4 * np.finfo(np.float64).eps * len(weights) * (np.abs(self.lists[[0, -1]]).max(0) @ np.abs(weights))
+        sample = np.where(others[:SAMPLE_ROWS], self.values[:SAMPLE_ROWS] @ weights, -np.inf)
+        if len(sample) > k:
+            known = np.maximum(known, np.partition(sample, -k, axis=0)[-k] - slack)
+        for depth in (max(1, int(n * part)) for part in DEPTHS):
+            # Lists of positive weights are read from the greatest value, others from the least.
+            bound = np.maximum(self.values, self.lists[depth - 1]) @ np.maximum(weights, 0)
+            bound += np.minimum(self.values, self.lists[n - depth]) @ np.minimum(weights, 0)
+            can = others & (bound + slack >= known)
+            if can.sum() * 16 <= can.size:
+                break
         return can
 
 
@@ -97,14 +101,18 @@ def integer_vectors(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     )
 
 
-def top_k(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
+def top_k(queries: DataFrame, vectors: DataFrame, k: int = K, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k highest inner products of each query.
 
     Both tables have vec_id and an integer ``vector``. A query meets every vector of its length
-    but those with its own id; ties go to the smaller vec_id. Repeated queries count once.
+    but those with its own id; ties go to the smaller vec_id. Repeated queries count once, repeated
+    vectors each. Scores must fit 64-bit integers.
     """
+    # Blocks of vectors are dealt over cells, and every block of queries is sent to each cell.
+    cell = F.pmod(F.xxhash64("ids"), F.lit(CELLS))
     asked = _packed(queries.distinct(), QUERY_ROWS).toDF("size", "query_ids", "queries")
-    pairs = _packed(vectors, BLOCK_ROWS).join(asked, "size")
+    asked = asked.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(CELLS - 1).cast("long"))))
+    pairs = _packed(vectors, block_rows).withColumn("cell", cell).join(asked, ["size", "cell"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[bytes, list] = {}
@@ -130,12 +138,12 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = K) -> DataFrame:
                 asked_ids = np.frombuffer(query_ids, np.int64)
                 none = (np.empty(0, np.int64), np.empty(0, np.int64))
                 tops = best.setdefault(query_ids, [none] * len(asked_ids))
-                for q, (query_id, query) in enumerate(zip(asked_ids, np.frombuffer(queries_, np.int64).reshape(-1, size))):
-                    scores, found = tops[q]
-                    own = int((lists.ids == query_id).sum())
-                    can = lists.best(query, k + own, int(scores[-1]) if len(scores) == k else None)
-                    can = can[lists.ids[can] != query_id]
-                    tops[q] = _top(np.r_[scores, lists.vectors[can] @ query], np.r_[found, lists.ids[can]], k)
+                asked_vectors = np.frombuffer(queries_, np.int64).reshape(-1, size)
+                known = np.array([scores[-1] if len(scores) == k else -np.inf for scores, _ in tops], np.float64)
+                can = lists.candidates(asked_ids, asked_vectors, k, known)
+                for q, query in enumerate(asked_vectors):
+                    (scores, found), rows = tops[q], np.flatnonzero(can[:, q])
+                    tops[q] = _top(np.r_[scores, lists.vectors[rows] @ query], np.r_[found, lists.ids[rows]], k)
                 if len(best) >= HELD_QUERY_BLOCKS:
                     yield results()
         yield results()

@@ -226,14 +226,16 @@ def test_chat_folds_events_and_escapes_marks(spark):
     assert chat.format_conversations(table.where("false")).count() == 0
 
 
-def test_top_k_matches_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [90, 4096])
+def test_top_k_matches_brute_force(spark, block_rows):
     rng = np.random.default_rng(6)
     vectors = rng.normal(0, 0.1, (700, 8)).round(2)
+    vectors[300:330] = vectors[7]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(1000, None), (1001, [None] * 8), (1002, [float("nan")] * 8), (1003, []), (None, [0.1] * 8)]
     table = top_k.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
     got: dict[int, list] = {}
-    for r in top_k.top_k(table.where("vec_id % 100 = 0"), table).orderBy("query_id", "rank").collect():
+    for r in top_k.top_k(table.where("vec_id % 100 = 0"), table, block_rows=block_rows).orderBy("query_id", "rank").collect():
         got.setdefault(r["query_id"], []).append((r["score"], r["vec_id"]))
     whole = np.floor(vectors * 1024).astype(int)
     for q in range(0, 700, 100):
@@ -243,6 +245,18 @@ def test_top_k_matches_brute_force(spark):
     assert top_k.top_k(table.where("false"), table).count() == 0
 
 
+def test_bounds_exclude_most_vectors():
+    rng = np.random.default_rng(7)
+    vectors = np.floor(rng.normal(0, 0.125, (4096, 64)) * 1024).astype(np.int64)
+    lists, none = top_k.SortedLists(np.arange(4096), vectors), np.full(40, -np.inf)
+    scores = vectors @ vectors[:40].T
+    np.fill_diagonal(scores, -(1 << 60))
+    tenth = np.sort(scores, axis=0)[-10]
+    for known, share in ((none, 0.2), (tenth.astype(float), 0.05)):
+        can = lists.candidates(np.arange(40), vectors[:40], 10, known)
+        assert can[scores >= tenth].all() and can.mean() < share
+
+
 def test_licenses():
     text = "Intro.\nReleased  under the MIT License.\nLicensed under the Apache License, Version 2.0"
     found = licenses.find_licenses(text)
