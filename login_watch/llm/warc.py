@@ -1,14 +1,18 @@
 """Web archives: WARC records in ZIP packages, written and read by range.
 
-A package holds ``archive/data.warc`` and ``indexes/index.cdx``, both stored without compression.
-The reader parses the central directory, with its ZIP64 form, to find where the members lie, and
-then reads single records at the places that the index names; nothing is extracted.
+A package holds WARC files in ``archive/`` and indexes in ``indexes/``, all stored in the ZIP file without
+compression of its own; the files themselves may be gzipped. An index line is a search key, a time and a
+JSON object with the ``filename``, ``offset`` and ``length`` of a record. The reader parses the central
+directory, with its ZIP64 form, to find where the members lie, and then reads single records at
+the places that the indexes name; nothing is extracted.
 Packages are reached through ``pyarrow.fs``, so local, HDFS and object-store URIs work.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
+import gzip
 import hashlib
 import json
 import struct
@@ -25,7 +29,9 @@ from login_watch.llm.common import table
 from login_watch.session import run_folder, saved
 
 DATA, INDEX = "archive/data.warc", "indexes/index.cdx"
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PACKAGE_BYTES = 256 << 20
+SALTS = 16
 INVENTORY = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
@@ -38,17 +44,22 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool) -> bytes:
-    """One WARC record; a revisit names its payload's digest and size but does not repeat it."""
+def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool, time: str) -> bytes:
+    """One WARC record; a revisit names its payload's digest and size but does not repeat it.
+
+    ``time`` is when it was archived, as ``2026-01-31T12:00:00Z``.
+    """
     body = b"" if revisit else payload
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
         f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>",
-        f"WARC-Target-URI: {' '.join((url or '').split())}",
+        f"WARC-Date: {time}",
+        f"WARC-Target-URI: {''.join((url or '').split()) or 'about:blank'}",
+        "Content-Type: text/html",
         f"WARC-Payload-Digest: sha1:{digest(payload)}",
         f"X-Payload-Length: {len(payload)}",
-        *([f"WARC-Refers-To: <urn:page:{refers_to}>"] if revisit else []),
+        *([f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {PROFILE}"] if revisit else []),
         f"Content-Length: {len(body)}",
     ]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
@@ -92,15 +103,26 @@ def members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return found
 
 
+def _unzipped(data: bytes) -> bytes:
+    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+
+
 def read_package(uri: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The records of a package, each read by its own range."""
+    """The records of a package, each read by its own range, in the order of its indexes.
+
+    Index lines without a JSON object are headers and are skipped.
+    """
     store, path = open_store(uri)
     with store.open_input_file(path) as file:
         found = members(file)
-        (data, _), (index, size) = found[DATA], found[INDEX]
-        for line in file.read_at(size, index).splitlines():
-            entry = json.loads(line)
-            yield parse_record(file.read_at(entry["length"], data + entry["offset"]))
+        archives = {name.rpartition("/")[2]: at for name, (at, _) in found.items() if name.startswith("archive/")}
+        indexes = [(at, size) for name, (at, size) in sorted(found.items()) if name.startswith("indexes/")]
+        for at, size in indexes:
+            for line in _unzipped(file.read_at(size, at)).splitlines():
+                entry = json.loads(line[line.index(b"{") :]) if b"{" in line else {}
+                if "offset" in entry:
+                    data = archives[entry["filename"].rpartition("/")[2]] + int(entry["offset"])
+                    yield parse_record(_unzipped(file.read_at(int(entry["length"]), data)))
 
 
 def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_BYTES) -> DataFrame:
@@ -117,17 +139,18 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
             uri = f"{folder}/{uuid.uuid4().hex}.zip"
             store, path = open_store(uri)
             store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-            index, at = [], 0
+            index, at, now = [], 0, dt.datetime.now(dt.timezone.utc)
             with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
                 with package.open(DATA, "w", force_zip64=True) as data:
                     while row and at < package_bytes:
                         payload = (row["html"] or "").encode()
-                        item = record(row["page_id"], row["url"], payload, row["refers_to"], row["revisit"])
+                        item = record(row["page_id"], row["url"], payload, row["refers_to"], row["revisit"], f"{now:%Y-%m-%dT%H:%M:%SZ}")
                         data.write(item)
-                        index.append(json.dumps({"offset": at, "length": len(item)}))
+                        place = {"url": row["url"], "filename": DATA.rpartition("/")[2], "offset": at, "length": len(item)}
+                        index.append(f"{row['page_id']} {now:%Y%m%d%H%M%S} {json.dumps(place)}")
                         at += len(item)
                         row = next(rows, None)
-                package.writestr(INDEX, "\n".join(index))
+                package.writestr(INDEX, "\n".join(index) + "\n")
             yield pa.RecordBatch.from_arrays([pa.array([uri])], ["package"])
 
     return saved(pages.select("page_id", "url", "html", "refers_to", "revisit").mapInArrow(write, "package string"), "packages")
@@ -135,11 +158,18 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
 
 def with_revisits(pages: DataFrame) -> DataFrame:
     """``pages`` with ``revisit`` and ``refers_to``: of equal payloads, the page with the largest
-    page_id is kept as response and the others refer to it. A null page_id refers to the largest."""
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("sha1"))
+    page_id is kept as response and the others refer to it. A null page_id refers to the largest.
+
+    The copies of one payload, such as an error page, are dealt over SALTS partitions.
+    """
+    pages = pages.select(
+        F.col("page_id").cast("long"), "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("sha1"),
+        F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).alias("salt"),
+    )
     largest = pages.groupBy("sha1").agg(F.max("page_id").alias("response"))
+    largest = largest.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
     revisit = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
-    return pages.join(largest, "sha1").select(
+    return pages.join(largest, ["sha1", "salt"]).select(
         "page_id", "url", "html", F.when(revisit, F.col("response")).alias("refers_to"), revisit.alias("revisit")
     )
 

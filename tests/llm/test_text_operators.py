@@ -3,9 +3,11 @@
 All texts, pages and chat turns here are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
+import re
 import time
 import zipfile
 import zlib
@@ -323,6 +325,30 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.inventory(warc.write_packages(pages.where("false"), str(tmp_path))).count() == 0
 
 
+def test_records_have_the_headers_that_the_format_requires(spark, tmp_path):
+    pages = warc.with_revisits(spark.createDataFrame([(1, "http://a/x y", "same"), (2, None, "same")], "page_id long, url string, html string"))
+    packages = [r["package"] for r in warc.write_packages(pages, str(tmp_path)).collect()]
+    records = {headers["warc-type"]: headers for uri in packages for headers, _ in warc.read_package(uri)}
+    for headers in records.values():
+        assert {"warc-record-id", "warc-date", "warc-type", "warc-target-uri", "content-length"} <= set(headers)
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", headers["warc-date"])
+    assert records["revisit"]["warc-profile"].startswith("http://netpreserve.org/warc/1.1/revisit/")
+    assert records["revisit"]["warc-refers-to"] == records["response"]["warc-record-id"]
+
+
+def test_packages_with_other_names_and_gzipped_members_are_read(tmp_path):
+    bodies = [b"first", "zwölf".encode() * 50]
+    items = [gzip.compress(b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(b), b)) for b in bodies]
+    lines = ['!meta 0 {"format": "cdxj-gzip-1.0"}']
+    lines += [f'com,example)/ 2026 {{"offset": "{at}", "length": "{len(item)}", "filename": "crawl-7.warc.gz"}}' for at, item in zip((0, len(items[0])), items)]
+    path = str(tmp_path / "other.wacz")
+    with zipfile.ZipFile(path, "w") as package:
+        package.writestr("datapackage.json", "{}")
+        package.writestr("archive/crawl-7.warc.gz", b"".join(items))
+        package.writestr("indexes/crawl.cdx.gz", gzip.compress("\n".join(lines).encode()))
+    assert [body for _, body in warc.read_package(path)] == bodies
+
+
 def test_zip64_directory(tmp_path, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     path = str(tmp_path / "large.zip")
