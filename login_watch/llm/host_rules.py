@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from login_watch.llm.common import table
 from login_watch.session import saved
 
+SALTS = 16
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -116,6 +117,16 @@ def host_verdicts(results: DataFrame, max_failure: float = MAX_HOST_FAILURE) ->
     return hosts.select("source", "n_docs", rate.alias("failure_rate"), (rate > max_failure).alias("host_failed"))
 
 
+def _join_host(rows: DataFrame, hosts: DataFrame, how: str) -> DataFrame:
+    """Join ``rows`` (source, doc_id) to one row per host.
+
+    The documents of a host, and those without one, are dealt over SALTS partitions.
+    """
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    return salted.join(hosts.withColumn("salt", salts), ["source", "salt"], how).drop("salt")
+
+
 def judge(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
     """Measures and verdict per row of ``docs`` (doc_id, text, source).
 
@@ -127,17 +138,19 @@ def judge(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
         "measured",
     )
     kept = ~F.col("failed") & ~F.coalesce("host_failed", F.lit(False))
-    return measured.join(host_verdicts(measured, max_failure), "source", "left").select(
+    return _join_host(measured, host_verdicts(measured, max_failure), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept")
     )
 
 
 def keep_good(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
-    """The rows of ``docs`` that pass all rules and whose host is not rejected."""
-    measured = _measured(docs)
-    results = saved(measured.select("source", "failed"), "measured")
+    """The rows of ``docs`` that pass all rules and whose host is not rejected.
+
+    Texts are measured once; the verdicts are stored with their rows until the hosts are judged.
+    """
+    results = saved(_measured(docs).select("doc", "source", "doc.doc_id", "failed"), "measured")
     bad = host_verdicts(results, max_failure).where("host_failed").select("source")
-    return measured.where("not failed").join(bad, "source", "left_anti").select("doc.*")
+    return _join_host(results.where("not failed"), bad, "left_anti").select("doc.*")
 
 
 def run_host_rules(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from login_watch.llm import byte_bpe, chat, host_rules, html_text, licenses, packing, quality_model, simhash, top_k, warc
@@ -90,6 +91,20 @@ def test_host_rules(spark, docs, none):
     assert {r["source"] for r in kept.collect()} == {"good"} and kept.count() == 90
 
 
+def test_documents_of_one_host_are_spread(spark):
+    """Without broadcast, no task joins more than a part of the host that holds nearly all documents."""
+    rows = [(i, BASE, "hot" if i % 10 else None, 0, "") for i in range(4000)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = host_rules.judge(spark.createDataFrame(rows, DOCS))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_symbols_word_lengths_and_repeated_lines_count_as_failures(spark):
     words = BASE.split()[:60]
     junk = [
