@@ -7,8 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from login_watch.operators import detect
-from login_watch.plans import incremental, scheduled_runs
+from login_watch.operators import detect, ip_lists
+from login_watch.plans import incremental, scheduled_runs, seeding, takeovers, versioned
 from login_watch.sources import tables
 from tests.conftest import assert_same_rows, sf_dir
 
@@ -82,3 +82,40 @@ def test_runs_give_the_alerts_of_one_backfill(spark, scratch, records):
         scheduled_runs.run_period(spark, *records, store, out, number, scheduled_runs.FIRST_CUTOFF)
     assert_same_rows(spark.read.schema(scheduled_runs.ALERT_SCHEMA).parquet(out).select("batch_id", *alerts.columns[1:]).collect(), want)
     assert_same_rows(incremental.read_store(spark, store).collect(), stored)
+
+
+def test_revoked_pairs_alert_again(spark, scratch):
+    attempts, registrations = (read(spark, sf_dir("sf0.001")) for read in (tables.attempts, tables.registrations))
+    incremental.store_pairs_after_run(attempts, registrations, scratch)
+    revoked = takeovers.revoke_after_takeover(spark, attempts, registrations, scratch).collect()
+    assert revoked and any(r["silent_logins"] for r in revoked)
+    keys = {f"{'null' if r['user_id'] is None else r['user_id']}:{r['ip']}" for r in revoked}
+    known = {r["login_key"] for r in detect.known_pairs_after_run(attempts, registrations).collect()}
+    assert {r["login_key"] for r in incremental.read_store(spark, scratch).collect()} == known - keys
+    seqs = [r["seq"] for r in revoked]
+    again = incremental.run_incremental_batch(spark, attempts.filter(F.col("seq").isin(seqs)), registrations.limit(0), scratch, 1)
+    assert sorted(r["seq"] for r in again.collect()) == sorted(seqs)
+
+
+def test_seeding_merges_all_sources(spark, scratch):
+    root = sf_dir("odd")
+    sources = [read(spark, root) for read in (tables.known_pairs, tables.registrations, tables.ip_lists, tables.ip_list_docs)]
+    pairs, registrations, lists, documents = (df.collect() for df in sources)
+    imported = ip_lists.ip_list_json_import(sources[3]).collect()
+
+    def key(user_id, ip):
+        return f"{'null' if user_id is None else user_id}:{'null' if ip is None else ip}"
+
+    want = [
+        {r["login_key"] for r in pairs},
+        {key(r["user_id"], r["ip"]) for r in registrations},
+        {key(r["user_id"], ip) for r in lists for ip in r["ips"] or []},
+        {key(r["user_id"], ip) for r in imported if r["status"] == "ok" for ip in r["ips"] or []},
+    ]
+    for _ in range(2):
+        got = seeding.seed_store(*sources, f"{scratch}/pairs", f"{scratch}/rejected").collect()
+        assert {tuple(r) for r in got} == {(k, *(k in s for s in want)) for k in set.union(*want)}
+        assert sorted(r["login_key"] for r in incremental.read_store(spark, f"{scratch}/pairs").collect()) == sorted(set.union(*want))
+    rejected = {r["doc_id"] for r in versioned.read_current(spark, f"{scratch}/rejected").collect()}
+    assert rejected == {r["doc_id"] for r in imported if r["status"] == "malformed"} and rejected
+    assert len(documents) == len(imported)
