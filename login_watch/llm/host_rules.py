@@ -149,7 +149,8 @@ def keep_good(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFra
     Texts are measured once; the verdicts are stored with their rows until the hosts are judged.
     """
     results = saved(_measured(docs).select("doc", "source", "doc.doc_id", "failed"), "measured")
-    bad = host_verdicts(results, max_failure).where("host_failed").select("source")
+    # Stored, so that Spark knows the size of the rejected hosts and need not shuffle texts to join a few.
+    bad = saved(host_verdicts(results, max_failure).where("host_failed").select("source"), "rejected_hosts")
     return _join_host(results.where("not failed"), bad, "left_anti").select("doc.*")
 
 
