@@ -47,7 +47,7 @@ def sum_before(rows: DataFrame, group: str, order: list[str], value: str) -> Dat
     return rows.join(carried, [group, "_hour"]).withColumn("before", total).drop("_hour", "_carried")
 
 
-def _keys_before(firsts: DataFrame, group: Column, name: str) -> DataFrame:
+def keys_before(firsts: DataFrame, group: Column, name: str) -> DataFrame:
     """(seq, ``name``) per alert: how many of the group's pair keys began before it.
 
     Registrations of one instant count as one weighted row, as a bulk import may stamp a whole
@@ -95,8 +95,8 @@ def alerts_with_context(attempts: DataFrame, registrations: DataFrame) -> DataFr
     )
     alerts = firsts.filter(F.col("kind_rank") == KIND_ATTEMPT).select("seq", "ts", "user_id", "ip")
     return (
-        alerts.join(_keys_before(firsts, F.col("user_id"), "user_ips_before"), "seq")
-        .join(_keys_before(firsts, F.col("ip"), "ip_users_before"), "seq")
+        alerts.join(keys_before(firsts, F.col("user_id"), "user_ips_before"), "seq")
+        .join(keys_before(firsts, F.col("ip"), "ip_users_before"), "seq")
         .join(_previous_attempts(attempts, alerts), "seq")
         .select(
             "seq", "ts", "user_id", "ip", "user_ips_before", "ip_users_before",
