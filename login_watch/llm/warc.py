@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from login_watch.llm.common import table
 from login_watch.session import run_folder, saved
 
-DATA, INDEX = "archive/data.warc", "indexes/index.cdx"
+DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PACKAGE_BYTES = 256 << 20
 SALTS = 16
@@ -145,6 +145,7 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
                     while row and at < package_bytes:
                         payload = (row["html"] or "").encode()
                         item = record(row["page_id"], row["url"], payload, row["refers_to"], row["revisit"], f"{now:%Y-%m-%dT%H:%M:%SZ}")
+                        item = gzip.compress(item, 6)
                         data.write(item)
                         place = {"url": row["url"], "filename": DATA.rpartition("/")[2], "offset": at, "length": len(item)}
                         index.append(f"{row['page_id']} {now:%Y%m%d%H%M%S} {json.dumps(place)}")
