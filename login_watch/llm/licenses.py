@@ -31,9 +31,11 @@ class Template(NamedTuple):
     names: str = ""
 
 
-WHOLE_TEXTS = (
-    "AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause CC-BY-4.0 CC-BY-NC-4.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-2.0".split()
-)
+WHOLE_TEXTS = "Apache-2.0 BSD-2-Clause BSD-3-Clause CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 ISC LGPL-2.0 LGPL-2.1 LGPL-3.0 MIT MPL-2.0".split()
+# Licences known by their headers, titles and notices only.
+NOTICES_ONLY = ["AGPL-3.0", "CC-BY-4.0", "CC-BY-NC-4.0"]
+# A word of a whole text that its near twins lack: AGPL-3.0 shares most of GPL-3.0, the other CC licences most of BY-SA.
+TELLING = {"GPL-3.0": "threatened", "CC-BY-SA-4.0": "Attribution-ShareAlike"}
 NOTICES = [
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2.0"),
     Template(
@@ -84,9 +86,13 @@ for _license, _short, _long in [
     NOTICES += [
         Template(_license, f"Licensed under CC {_short} 4.0", f"CC {_short} 4.0"),
         Template(_license, f"licensed under a Creative Commons {_long} 4.0 International License", f"{_long} 4.0"),
+        Template(_license, f"Creative Commons {_long} 4.0 International Public License", f"{_long} 4.0 Public"),
     ]
-NOTICES += [Template(name, f"SPDX-License-Identifier: {name}", f"SPDX-License-Identifier {name}") for name in WHOLE_TEXTS]
-TEMPLATES = NOTICES + [Template(name, pkgutil.get_data("login_watch.llm", f"license_texts/{name}.txt").decode()) for name in WHOLE_TEXTS]
+NOTICES.append(Template("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007", "Affero 3 2007"))
+NOTICES += [Template(name, f"SPDX-License-Identifier: {name}", f"SPDX-License-Identifier {name}") for name in WHOLE_TEXTS + NOTICES_ONLY]
+TEMPLATES = NOTICES + [
+    Template(name, pkgutil.get_data("login_watch.llm", f"license_texts/{name}.txt").decode(), TELLING.get(name, "")) for name in WHOLE_TEXTS
+]
 MIN_COVERAGE = 0.9
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
 

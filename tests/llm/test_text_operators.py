@@ -289,6 +289,16 @@ def test_whole_licence_texts(name):
     assert [f[:2] for f in found] == [(name, 1.0)]
 
 
+def test_near_twins_of_a_whole_text_are_not_taken_for_it():
+    (gpl,) = (t.text for t in licenses.TEMPLATES if t.license == "GPL-3.0" and len(t.text) > 3000)
+    (by_sa,) = (t.text for t in licenses.TEMPLATES if t.license == "CC-BY-SA-4.0" and len(t.text) > 3000)
+    # made up for the test: another title, and one sentence left out
+    affero = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007\n" + gpl.partition("2007")[2].replace("Finally, every program is threatened constantly by software patents.", "")
+    assert {f[0] for f in licenses.find_licenses(affero)} == {"AGPL-3.0"}
+    for name, license_id in [("Attribution", "CC-BY-4.0"), ("Attribution-NonCommercial", "CC-BY-NC-4.0")]:
+        assert {f[0] for f in licenses.find_licenses(by_sa.replace("Attribution-ShareAlike", name))} == {license_id}
+
+
 def test_licence_headers_and_own_templates(spark):
     texts = {
         "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
