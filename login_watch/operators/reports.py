@@ -417,47 +417,75 @@ def failed_then_new_ip(
 
     For each alert, ``failed_elsewhere`` counts the user's failed attempts (result
     exactly FAILURE, each seq once) with ts in (ts - window, ts] that came before it in
-    order of (ts, seq) and whose address differs from the alert's (null matches null). It is all such failures minus those from the
-    alert's own address, two range windows over (user, bucket) and (user, address,
-    bucket), where failures are also copied into the next one-window bucket. Work per
-    task is bounded by one user's records in two buckets. Only alerts with at least one
-    such failure are returned.
+    order of (ts, seq) and whose address differs from the alert's (null matches null). It
+    is all such failures minus those from the alert's own address. Only alerts with at
+    least one such failure are returned.
+
+    Time is cut into buckets of one window. A failure adds one at its own time and takes
+    it back one window later, in the next bucket, so one running sum within (user, bucket)
+    counts the failures that are still recent. Only alerts with any are then joined to the
+    failures of their own address, by bucket. A task sorts its narrow rows once, and at
+    most one user's records of two buckets must meet.
     """
     span = int(window_seconds) * 1_000_000
     micros = F.unix_micros("ts").alias("micros")
+    bucket = F.floor(F.col("micros") / F.lit(span))
     alerts = (
         detect.detect_unknown_ips(attempts, registrations)
         .filter(F.col("user_id").isNotNull())
-        .select("seq", "ts", "user_id", "ip", "result", micros, F.lit(True).alias("is_alert"))
-    )
-    failures = (
-        attempts.filter(is_failure() & F.col("user_id").isNotNull())
-        .select("seq", "ts", "user_id", "ip", "result")
-        .distinct()
-        .select("seq", "ts", "user_id", "ip", "result", micros, F.lit(False).alias("is_alert"))
+        .select("user_id", micros, "seq", F.lit(0).alias("change"), "ip", "result")
     )
-    bucket = F.floor(F.col("micros") / F.lit(span))
-    rows = (
-        alerts.withColumn("bucket", bucket)
-        .unionByName(failures.withColumn("bucket", bucket))
-        .unionByName(failures.withColumn("bucket", bucket + 1))
+    failures = attempts.filter(is_failure() & F.col("user_id").isNotNull()).select(
+        "seq", micros, "user_id", "ip"
     )
-    failed = F.count(F.when(~F.col("is_alert"), True))
-
-    def failed_before(*group: str) -> Column:
-        """Failures of the group at earlier times, and at the same time with a smaller seq."""
-        earlier = Window.partitionBy(*group, "bucket").orderBy("micros").rangeBetween(-(span - 1), -1)
-        same_time = Window.partitionBy(*group, "bucket", "micros").orderBy("seq")
-        return failed.over(earlier) + failed.over(same_time.rowsBetween(Window.unboundedPreceding, -1))
-
+    once = failures.distinct()
+    begun = once.select("user_id", "micros", "seq", F.lit(1).alias("change"))
+    # A null seq sorts first: at equal times a failure has expired before an alert is counted.
+    expired = once.select(
+        "user_id",
+        (F.col("micros") + span).alias("micros"),
+        F.lit(None).cast("bigint").alias("seq"),
+        F.lit(-1).alias("change"),
+    )
+    changes = (
+        alerts.unionByName(begun, allowMissingColumns=True)
+        .unionByName(expired, allowMissingColumns=True)
+        .withColumn("bucket", bucket)
+    )
+    # All failures of the bucket before, plus every change up to the row.
+    ordered = Window.partitionBy("user_id", "bucket").orderBy("micros", "seq", "change")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.count(F.when(F.col("change") < 0, True)).over(whole)
+    preceded = (
+        changes.withColumn("failed", carried + F.sum("change").over(so_far))
+        .filter((F.col("change") == 0) & (F.col("failed") > 0))
+        .withColumn("bucket", F.explode(F.array(F.col("bucket") - 1, F.col("bucket"))))
+    )
+    own = failures.select(
+        F.col("user_id").alias("own_user"),
+        F.col("ip").alias("own_ip"),
+        F.col("micros").alias("own_micros"),
+        F.col("seq").alias("own_seq"),
+        bucket.alias("own_bucket"),
+    )
+    same_address = (
+        (F.col("user_id") == F.col("own_user"))
+        & F.col("ip").eqNullSafe(F.col("own_ip"))
+        & (F.col("bucket") == F.col("own_bucket"))
+        & (F.col("own_micros") > F.col("micros") - span)
+        & (F.struct("own_micros", "own_seq") < F.struct("micros", "seq"))
+    )
+    # Copies of a failure are left in until here, where few rows remain.
+    same = F.when(F.col("own_user").isNotNull(), F.struct("own_micros", "own_seq"))
     counted = (
-        rows.withColumn("failed_all", failed_before("user_id"))
-        .withColumn("failed_same", failed_before("user_id", "ip"))
-        .filter(F.col("is_alert"))
-        .withColumn("failed_elsewhere", (F.col("failed_all") - F.col("failed_same")).cast("bigint"))
+        preceded.join(own, same_address, "left")
+        .groupBy("seq", "micros", "user_id", "ip", "result", "failed")
+        .agg(F.count_distinct(same).alias("failed_same"))
+        .withColumn("failed_elsewhere", F.col("failed") - F.col("failed_same"))
     )
     return counted.filter(F.col("failed_elsewhere") > 0).select(
-        "seq", "ts", "user_id", "ip", "result", "failed_elsewhere"
+        "seq", F.timestamp_micros("micros").alias("ts"), "user_id", "ip", "result", "failed_elsewhere"
     )
 
 

@@ -262,6 +262,29 @@ def test_failed_then_new_ip_equals_brute_force(spark, rows):
     assert got == want
 
 
+def test_failed_then_new_ip_sorts_once_per_task_and_keeps_window_edges(spark, capsys):
+    # Made-up attempts of one user: seconds from the start, address, result.
+    log = [
+        (0, "a", "FAILURE"),  # exactly one window before the alert: too old
+        (1, "a", "FAILURE"),
+        (2, None, "FAILURE"),
+        (3, "new", "FAILURE"),  # the alert's own address
+        (3600, "b", "FAILURE"),  # same time, smaller seq
+        (3600, "new", "SUCCESS"),
+        (3600, "b", "FAILURE"),  # same time, greater seq: came after
+        (3602, None, "SUCCESS"),  # the failure without an address has expired
+    ]
+    att = [(i, START + dt.timedelta(seconds=s), 0, 1, ip, res) for i, (s, ip, res) in enumerate(log)]
+    a = spark.createDataFrame(att + att[:3], tables.SCHEMAS[tables.LOGIN_ATTEMPTS])
+    r = spark.createDataFrame([], tables.SCHEMAS[tables.KNOWN_IP_REGISTRATIONS])
+    found = reports.failed_then_new_ip(a, r, 3600)
+    # Every sort of a task keeps its own copy of the rows in memory until the task ends.
+    found.explain()
+    counting = capsys.readouterr().out.split("Union")[0]
+    assert max(stage.count("- Sort [") for stage in counting.split("- Exchange ")) == 1
+    assert {x.seq: x.failed_elsewhere for x in found.collect()} == {5: 3, 7: 3}
+
+
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(record, min_size=1, max_size=30))
 def test_lookups_of_a_hot_key_keep_every_attempt_once(spark, log):
